@@ -3,21 +3,299 @@
 Every function takes ``(spark, folder)``, where ``folder`` holds one Parquet file per
 table (``bank.parquet``, ``service_order.parquet`` and so on). Report parameters keep
 their defaults; call the functions in ``termdesk.plans`` directly to change them.
-Jobs that write tables put them under ``out_dir`` when given, otherwise under a new
-folder below the session's checkpoint folder.
+Jobs that write tables take ``out_dir``; without it they write below a new folder
+under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termdesk.plans import sla
-from termdesk.sources.tables import read_table
+from termdesk.plans import backlog, banks, causes, quality, sla, staff, stock, summaries, volume
+from termdesk.schema import DOMAIN_TABLES, QUANTITY_RULE
+from termdesk.sources import catalog
+from termdesk.sources.tables import read_table, table_path
+
+
+def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_table(spark, folder, name)
+
+
+def _tables(spark: SparkSession, folder: str, names=DOMAIN_TABLES) -> dict[str, DataFrame]:
+    return {n: read_table(spark, folder, n) for n in names}
+
+
+# SLA and resolution time
 
 
 def sla_compliance_before(spark: SparkSession, folder: str) -> DataFrame:
-    return sla.sla_compliance_before(read_table(spark, folder, "service_order"), read_table(spark, folder, "bank"))
+    return sla.sla_compliance_before(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
 
 
 def sla_compliance_after(spark: SparkSession, folder: str) -> DataFrame:
-    return sla.sla_compliance_after(read_table(spark, folder, "service_order"), read_table(spark, folder, "bank"))
+    return sla.sla_compliance_after(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+def sla_compliance_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    return sla.sla_compliance_by_period(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+def compliance_change_by_bank(spark: SparkSession, folder: str) -> DataFrame:
+    return sla.compliance_change_by_bank(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+def sla_compliance_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return sla.sla_compliance_monthly(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+def resolution_history(spark: SparkSession, folder: str) -> DataFrame:
+    return sla.resolution_history(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+def engineer_sla(spark: SparkSession, folder: str) -> DataFrame:
+    return sla.engineer_sla(
+        _t(spark, folder, "service_order_assignment"), _t(spark, folder, "service_order"), _t(spark, folder, "bank")
+    )
+
+
+def engineer_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    return sla.engineer_compliance(
+        _t(spark, folder, "service_order_assignment"), _t(spark, folder, "service_order"), _t(spark, folder, "bank")
+    )
+
+
+def sla_breaches_before(spark: SparkSession, folder: str) -> DataFrame:
+    return sla.sla_breaches_before(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+def sla_breaches_before_compat(spark: SparkSession, folder: str) -> DataFrame:
+    return sla.sla_breaches_before_compat(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+def resolution_hours_compat(spark: SparkSession, folder: str) -> DataFrame:
+    return sla.resolution_hours_compat(_t(spark, folder, "service_order"))
+
+
+def resolution_hours_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sla.resolution_hours_quantiles(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+# Volume
+
+
+def tickets_per_terminal(spark: SparkSession, folder: str) -> DataFrame:
+    return volume.tickets_per_terminal(_t(spark, folder, "service_order"))
+
+
+def tickets_per_bank(spark: SparkSession, folder: str) -> DataFrame:
+    return volume.tickets_per_bank(_t(spark, folder, "service_order"))
+
+
+def status_per_terminal(spark: SparkSession, folder: str) -> DataFrame:
+    return volume.status_per_terminal(_t(spark, folder, "service_order"))
+
+
+def status_per_bank(spark: SparkSession, folder: str) -> DataFrame:
+    return volume.status_per_bank(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+def status_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return volume.status_profile(_t(spark, folder, "service_order"))
+
+
+def terminals_without_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    return volume.terminals_without_tickets(_t(spark, folder, "terminal"), _t(spark, folder, "service_order"))
+
+
+def merchant_ticket_load(spark: SparkSession, folder: str) -> DataFrame:
+    return volume.merchant_ticket_load(_t(spark, folder, "service_order"), _t(spark, folder, "terminal"))
+
+
+def distinct_terminals_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return volume.distinct_terminals_monthly(_t(spark, folder, "service_order"))
+
+
+def top_terminals_per_bank(spark: SparkSession, folder: str) -> DataFrame:
+    return volume.top_terminals_per_bank(_t(spark, folder, "service_order"))
+
+
+# Banks
+
+
+def bank_sla_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return banks.bank_sla_terms(_t(spark, folder, "bank"))
+
+
+def strictest_sla_banks(spark: SparkSession, folder: str) -> DataFrame:
+    return banks.strictest_sla_banks(_t(spark, folder, "bank"))
+
+
+# Comments and root causes
+
+
+def engineer_comments(spark: SparkSession, folder: str) -> DataFrame:
+    return causes.engineer_comments(_t(spark, folder, "service_order"))
+
+
+def root_causes_before(spark: SparkSession, folder: str) -> DataFrame:
+    return causes.root_causes_before(_t(spark, folder, "service_order"))
+
+
+def phone_fix_count(spark: SparkSession, folder: str) -> DataFrame:
+    return causes.phone_fix_count(_t(spark, folder, "service_order"))
+
+
+def phone_fix_rate_after(spark: SparkSession, folder: str) -> DataFrame:
+    return causes.phone_fix_rate_after(_t(spark, folder, "service_order"))
+
+
+def reset_fix_rate_before(spark: SparkSession, folder: str) -> DataFrame:
+    return causes.reset_fix_rate_before(_t(spark, folder, "service_order"))
+
+
+def phone_fix_rate_by_bank(spark: SparkSession, folder: str) -> DataFrame:
+    return causes.phone_fix_rate_by_bank(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+def root_cause_shift(spark: SparkSession, folder: str) -> DataFrame:
+    return causes.root_cause_shift(_t(spark, folder, "service_order"))
+
+
+def phone_fix_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return causes.phone_fix_variants(_t(spark, folder, "service_order"))
+
+
+# Summaries
+
+
+def order_summary_before(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.order_summary_before(_t(spark, folder, "service_order"))
+
+
+def order_summary_after(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.order_summary_after(_t(spark, folder, "service_order"))
+
+
+# Staff
+
+
+def order_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Reads the assignment bridge through a second catalog name, as the source report does."""
+    assignment = _t(spark, folder, "service_order_assignment")
+    catalog.register_view(assignment, "service_order_assignment")
+    bridge = catalog.synonym(spark, "order_assignment_bridge", "service_order_assignment")
+    return staff.order_assignments(bridge, _t(spark, folder, "employee"), _t(spark, folder, "department"))
+
+
+def cross_department_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    return staff.cross_department_assignments(
+        _t(spark, folder, "service_order_assignment"), _t(spark, folder, "employee")
+    )
+
+
+def department_workload(spark: SparkSession, folder: str) -> DataFrame:
+    return staff.department_workload(
+        _t(spark, folder, "service_order_assignment"), _t(spark, folder, "employee"), _t(spark, folder, "department")
+    )
+
+
+def staff_hierarchy_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return staff.staff_hierarchy_levels(_t(spark, folder, "employee"))
+
+
+def parse_hire_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return staff.parse_hire_dates(_t(spark, folder, "employee"))
+
+
+def department_view(spark: SparkSession, folder: str, dept: str = "D2", view_name: str = "department_staff") -> DataFrame:
+    """Publishes one department's staff as a named view and returns it read by that name."""
+    catalog.register_view(staff.department_staff(_t(spark, folder, "employee"), dept), view_name)
+    return spark.table(view_name)
+
+
+# Stock
+
+
+def stock_reorder(spark: SparkSession, folder: str) -> DataFrame:
+    staging = catalog.rename_column(_t(spark, folder, "staging_dep"), "mini_stock", "min_stock")
+    return stock.stock_reorder(staging, _t(spark, folder, "warehouse"))
+
+
+def stock_reorder_compat(spark: SparkSession, folder: str) -> DataFrame:
+    staging = catalog.rename_column(_t(spark, folder, "staging_dep"), "mini_stock", "min_stock")
+    return stock.stock_reorder_compat(staging, _t(spark, folder, "warehouse"))
+
+
+def warehouse_shortfall(spark: SparkSession, folder: str) -> DataFrame:
+    return stock.warehouse_shortfall(_t(spark, folder, "staging_dep"), _t(spark, folder, "warehouse"))
+
+
+# Backlog
+
+
+def open_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.open_backlog(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+def daily_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.daily_backlog(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+def repeat_faults(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.repeat_faults(_t(spark, folder, "service_order"))
+
+
+# Data quality
+
+
+def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.not_null_violations(_tables(spark, folder))
+
+
+def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.primary_key_violations(_tables(spark, folder))
+
+
+def composite_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.composite_key_violations(_tables(spark, folder))
+
+
+def foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.foreign_key_orphans(_tables(spark, folder))
+
+
+def composite_foreign_key_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.composite_foreign_key_orphans(_tables(spark, folder))
+
+
+def supervisor_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.supervisor_orphans(_t(spark, folder, "employee"))
+
+
+def predicate_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.predicate_violations(_t(spark, folder, "bank"), _t(spark, folder, "warehouse"))
+
+
+def type_bounds_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.type_bounds_violations(_tables(spark, folder))
+
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.table_profile(_tables(spark, folder))
+
+
+def add_quantity_constraint(spark: SparkSession, folder: str, table: str = "warehouse") -> DataFrame:
+    """Try to attach quantity > -1 to the stored warehouse table; record it only if no row breaks it."""
+    stored = catalog.register_table(spark, table, table_path(folder, "warehouse"))
+    result = quality.add_quantity_constraint(stored)
+    if result.select("added").first()["added"]:
+        catalog.record_rule(spark, table, QUANTITY_RULE.name, QUANTITY_RULE.sql)
+    return result
+
+
+def ticket_time_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.ticket_time_anomalies(_t(spark, folder, "service_order"))
+
+
+def terminal_bank_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.terminal_bank_mismatch(_t(spark, folder, "service_order"), _t(spark, folder, "terminal"))

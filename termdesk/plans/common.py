@@ -62,3 +62,16 @@ def with_verdict(df: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
 def within_count(hours: Column, sla: Column) -> Column:
     return F.count_if(F.coalesce(hours <= sla, F.lit(False)))
+
+
+# DuckDB fragments for the reference SQL beside each report. Durations and percentages
+# are rounded in whole numbers there, since DuckDB turns decimal quotients into doubles.
+def sql_hundredths(a: str, b: str) -> str:
+    """Elapsed hours between two timestamps in hundredths, rounded half away from zero."""
+    us = f"date_diff('microsecond', {a}, {b})"
+    return f"(sign({us}) * ((abs({us}) + 18000000) // 36000000))"
+
+
+def sql_percent(hits: str, total: str) -> str:
+    """100 * hits / total rounded half away from zero to 2 places; NULL for no rows."""
+    return f"CASE WHEN {total} > 0 THEN ((20000 * ({hits}) + ({total})) // (2 * ({total}))) / 100.0 END"

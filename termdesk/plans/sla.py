@@ -20,6 +20,8 @@ from termdesk.functions import (
 from termdesk.functions.metrics import is_before
 from termdesk.params import DEFAULT_CUTOFF, PERIOD_AFTER, PERIOD_BEFORE
 from termdesk.plans.common import (
+    sql_hundredths,
+    sql_percent,
     closed,
     created,
     resolved,
@@ -243,3 +245,154 @@ def resolution_hours_quantiles(
 
 
 PERIODS = (PERIOD_BEFORE, PERIOD_AFTER)
+
+
+# Reference SQL (DuckDB) over tables registered under their own names.
+_H = sql_hundredths("s.service_order_creation_time", "s.service_order_resolution_time")
+_CUT = "TIMESTAMP '2016-11-16 00:00:00'"
+
+
+def _compliance_sql(period_filter: str) -> str:
+    return f"""
+WITH k AS (
+  SELECT b.bank_name, {_H} AS h, b.sla_time
+  FROM service_order s JOIN bank b ON s.bank_id = b.bank_id
+  WHERE s.service_order_status = 'Closed' AND s.service_order_resolution_time {period_filter}
+)
+SELECT bank_name, count(*)::BIGINT AS total_calls,
+       count_if(h <= sla_time * 100)::BIGINT AS calls_within_sla,
+       {sql_percent('count_if(h <= sla_time * 100)', 'count(*)')} AS compliance_pct
+FROM k GROUP BY bank_name ORDER BY bank_name
+"""
+
+
+SLA_COMPLIANCE_BEFORE_SQL = _compliance_sql(f"< {_CUT}")
+SLA_COMPLIANCE_AFTER_SQL = _compliance_sql(f">= {_CUT}")
+
+RESOLUTION_HISTORY_SQL = f"""
+SELECT s.service_order_id, s.bank_id, {_H} / 100.0 AS resolution_hours, b.sla_time,
+       CASE WHEN {_H} <= b.sla_time * 100 THEN 'Yes' ELSE 'No' END AS is_within_sla,
+       CASE WHEN s.service_order_resolution_time < {_CUT} THEN 'Before Solution' ELSE 'After Solution' END AS period
+FROM service_order s JOIN bank b ON s.bank_id = b.bank_id
+WHERE s.service_order_status = 'Closed'
+ORDER BY s.bank_id
+"""
+
+ENGINEER_SLA_SQL = f"""
+SELECT rtrim(s.service_order_id) AS service_order_id, a.employee_id, {_H} / 100.0 AS resolution_hours, b.sla_time,
+       CASE WHEN {_H} <= b.sla_time * 100 THEN 'Yes' ELSE 'No' END AS is_within_sla,
+       CASE WHEN s.service_order_resolution_time < {_CUT} THEN 'Before Solution' ELSE 'After Solution' END AS period
+FROM service_order_assignment a
+JOIN service_order s ON rtrim(a.service_order_id) = rtrim(s.service_order_id)
+JOIN bank b ON s.bank_id = b.bank_id
+WHERE s.service_order_status = 'Closed'
+ORDER BY period DESC
+"""
+
+SLA_BREACHES_BEFORE_SQL = f"""
+SELECT s.bank_id, s.service_order_id, {_H} / 100.0 AS resolution_hours, b.sla_time,
+       nullif(s.engineer_comments, '') AS engineer_comments
+FROM service_order s JOIN bank b ON s.bank_id = b.bank_id
+WHERE s.service_order_status = 'Closed' AND s.service_order_resolution_time < {_CUT}
+  AND {_H} > b.sla_time * 100
+"""
+
+
+def _sql_fields(ts: str, with_day: bool) -> str:
+    # Time as whole microseconds since the start of the month (or of the day).
+    day = f"(extract(day FROM {ts}) * 86400000000)" if with_day else "0"
+    return (
+        f"({day} + extract(hour FROM {ts}) * 3600000000 + extract(minute FROM {ts}) * 60000000"
+        f" + extract(microseconds FROM {ts}))"
+    )
+
+
+def _sql_round_us(us: str) -> str:
+    return f"(sign({us}) * ((abs({us}) + 18000000) // 36000000))"
+
+
+_COMPAT = _sql_round_us(
+    f"({_sql_fields('s.service_order_resolution_time', True)} - {_sql_fields('s.service_order_creation_time', True)})"
+)
+_COMPAT_DAYLESS = _sql_round_us(
+    f"({_sql_fields('s.service_order_resolution_time', False)} - {_sql_fields('s.service_order_creation_time', False)})"
+)
+
+RESOLUTION_HOURS_COMPAT_SQL = f"""
+SELECT s.service_order_id, {_H} / 100.0 AS resolution_hours, {_COMPAT} / 100.0 AS resolution_hours_compat
+FROM service_order s
+"""
+
+SLA_BREACHES_BEFORE_COMPAT_SQL = f"""
+SELECT s.bank_id, s.service_order_id, {_COMPAT} / 100.0 AS resolution_hours, b.sla_time,
+       nullif(s.engineer_comments, '') AS engineer_comments
+FROM service_order s JOIN bank b ON s.bank_id = b.bank_id
+WHERE s.service_order_status = 'Closed' AND s.service_order_resolution_time < {_CUT}
+  AND {_COMPAT_DAYLESS} > b.sla_time * 100
+"""
+
+_CLOSED_RESOLVED = f"""
+  SELECT s.*, b.bank_name, b.sla_time, {_H} AS h,
+         CASE WHEN s.service_order_resolution_time < {_CUT} THEN 'Before Solution' ELSE 'After Solution' END AS period
+  FROM service_order s JOIN bank b ON s.bank_id = b.bank_id
+  WHERE s.service_order_status = 'Closed' AND s.service_order_resolution_time IS NOT NULL
+"""
+
+SLA_COMPLIANCE_BY_PERIOD_SQL = f"""
+WITH k AS ({_CLOSED_RESOLVED})
+SELECT bank_name, period, count(*)::BIGINT AS total_calls, count_if(h <= sla_time * 100)::BIGINT AS calls_within_sla,
+       {sql_percent('count_if(h <= sla_time * 100)', 'count(*)')} AS compliance_pct
+FROM k GROUP BY bank_name, period
+"""
+
+COMPLIANCE_CHANGE_BY_BANK_SQL = f"""
+WITH k AS ({_CLOSED_RESOLVED}),
+g AS (
+  SELECT bank_name,
+         count_if(period = 'Before Solution')::BIGINT AS cb,
+         count_if(period = 'Before Solution' AND h <= sla_time * 100)::BIGINT AS wb,
+         count_if(period = 'After Solution')::BIGINT AS ca,
+         count_if(period = 'After Solution' AND h <= sla_time * 100)::BIGINT AS wa
+  FROM k GROUP BY bank_name
+)
+SELECT bank_name, cb AS calls_before, {sql_percent('wb', 'cb')} AS pct_before,
+       ca AS calls_after, {sql_percent('wa', 'ca')} AS pct_after,
+       round({sql_percent('wa', 'ca')} - {sql_percent('wb', 'cb')}, 2) AS change_points
+FROM g
+"""
+
+SLA_COMPLIANCE_MONTHLY_SQL = f"""
+WITH k AS ({_CLOSED_RESOLVED})
+SELECT bank_id, CAST(date_trunc('month', service_order_resolution_time) AS DATE) AS month,
+       count(*)::BIGINT AS total_calls, count_if(h <= sla_time * 100)::BIGINT AS calls_within_sla,
+       {sql_percent('count_if(h <= sla_time * 100)', 'count(*)')} AS compliance_pct
+FROM k GROUP BY ALL
+"""
+
+ENGINEER_COMPLIANCE_SQL = f"""
+WITH t AS (
+  SELECT rtrim(s.service_order_id) AS sid, {_H} AS h, b.sla_time,
+         CASE WHEN s.service_order_resolution_time < {_CUT} THEN 'Before Solution' ELSE 'After Solution' END AS period
+  FROM service_order s JOIN bank b ON s.bank_id = b.bank_id
+  WHERE s.service_order_status = 'Closed'
+),
+p AS (SELECT DISTINCT rtrim(service_order_id) AS sid, employee_id FROM service_order_assignment)
+SELECT p.employee_id, t.period, count(*)::BIGINT AS tickets,
+       count_if(t.h <= t.sla_time * 100)::BIGINT AS tickets_within_sla,
+       {sql_percent('count_if(t.h <= t.sla_time * 100)', 'count(*)')} AS compliance_pct
+FROM p JOIN t ON p.sid = t.sid GROUP BY ALL
+"""
+
+RESOLUTION_HOURS_QUANTILES_SQL = f"""
+WITH k AS (
+  SELECT b.bank_name,
+         date_diff('microsecond', s.service_order_creation_time, s.service_order_resolution_time) / 3600000000.0 AS hours,
+         CASE WHEN s.service_order_resolution_time < {_CUT} THEN 'Before Solution' ELSE 'After Solution' END AS period
+  FROM service_order s JOIN bank b ON s.bank_id = b.bank_id
+  WHERE s.service_order_status = 'Closed'
+    AND s.service_order_creation_time IS NOT NULL AND s.service_order_resolution_time IS NOT NULL
+)
+SELECT bank_name, period, count(*)::BIGINT AS tickets,
+       quantile_disc(hours, 0.5) AS p50_hours, quantile_disc(hours, 0.9) AS p90_hours
+FROM k GROUP BY ALL
+"""
