@@ -10,10 +10,15 @@ under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from termdesk.plans import backlog, banks, causes, quality, sla, staff, stock, summaries, volume
+from termdesk.operators import constraints
+from termdesk.plans import backlog, banks, causes, intake, loading, quality, sla, staff, stock, summaries, volume
 from termdesk.schema import DOMAIN_TABLES, QUANTITY_RULE
 from termdesk.sources import catalog
+from termdesk.session import checkpoint_root
+from termdesk.sources.batches import commit_batches
+from termdesk.sources.sinks import commit_validated, output_folder, write_table
 from termdesk.sources.tables import read_table, table_path
 
 
@@ -299,3 +304,111 @@ def ticket_time_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def terminal_bank_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return quality.terminal_bank_mismatch(_t(spark, folder, "service_order"), _t(spark, folder, "terminal"))
+
+
+# Validated loading
+
+
+def _commit(validated: DataFrame, out: str, name: str, renames: dict[str, str] | None = None) -> DataFrame:
+    accepted, _ = commit_validated(validated, out, name, loading.typed(name, renames), loading.raw(name))
+    return accepted
+
+
+def load_bank(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = output_folder(spark, out_dir, "load-bank")
+    return _commit(loading.validate_bank(_t(spark, folder, "bank")), out, "bank")
+
+
+def load_department(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = output_folder(spark, out_dir, "load-department")
+    return _commit(loading.validate_department(_t(spark, folder, "department")), out, "department")
+
+
+def load_employee(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = output_folder(spark, out_dir, "load-employee")
+    validated = loading.validate_employee(_t(spark, folder, "employee"), _t(spark, folder, "department"))
+    return _commit(validated, out, "employee")
+
+
+def load_terminal(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = output_folder(spark, out_dir, "load-terminal")
+    merchants = _commit(loading.validate_merchant(_t(spark, folder, "merchant")), out, "merchant")
+    validated = loading.validate_terminal(_t(spark, folder, "terminal"), _t(spark, folder, "bank"), merchants)
+    return _commit(validated, out, "terminal")
+
+
+def load_stock(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = output_folder(spark, out_dir, "load-stock")
+    stock_rows = _commit(loading.validate_warehouse(_t(spark, folder, "warehouse")), out, "warehouse")
+    validated = loading.validate_staging(_t(spark, folder, "staging_dep"), _t(spark, folder, "department"), stock_rows)
+    return _commit(validated, out, "staging_dep", {"mini_stock": "min_stock"})
+
+
+def load_service_order(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = output_folder(spark, out_dir, "load-service-order")
+    validated = loading.validate_service_order(
+        _t(spark, folder, "service_order"), _t(spark, folder, "bank"), _t(spark, folder, "terminal")
+    )
+    return _commit(validated, out, "service_order")
+
+
+def load_assignment(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out = output_folder(spark, out_dir, "load-assignment")
+    validated = loading.validate_assignment(
+        _t(spark, folder, "service_order_assignment"),
+        _t(spark, folder, "service_order"),
+        _t(spark, folder, "employee"),
+        _t(spark, folder, "department"),
+    )
+    return _commit(validated, out, "service_order_assignment")
+
+
+def department_view_insert_check(
+    spark: SparkSession, folder: str, dept: str = "D2", out_dir: str | None = None
+) -> DataFrame:
+    """Which staff rows a view checked on one department would accept as writes.
+
+    Refused rows are written to a quarantine; the decision per row is returned.
+    """
+    out = output_folder(spark, out_dir, "view-check")
+    employee = _t(spark, folder, "employee")
+    accepted, refused = constraints.predicate_split(employee, f"rtrim(department_id) = '{dept}'")
+    write_table(refused, f"{out}/employee_view_quarantine")
+    return accepted.select("employee_id", F.lit(True).alias("accepted")).unionByName(
+        refused.select("employee_id", F.lit(False).alias("accepted"))
+    )
+
+
+# Intake
+
+
+def parse_intake_times(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.parse_intake_times(_t(spark, folder, "service_order_intake"))
+
+
+def _intake_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.judge_batches(
+        _t(spark, folder, "service_order_intake"),
+        _t(spark, folder, "service_order"),
+        _t(spark, folder, "bank"),
+        _t(spark, folder, "terminal"),
+    )
+
+
+def intake_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return intake.batch_summary(_intake_decisions(spark, folder))
+
+
+def append_intake_batches(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Judge the intake batches in order and append accepted rows to the ticket table.
+
+    Accepted tickets go to ``service_order_appended`` and refused rows with their
+    reasons to ``service_order_intake_refused``, both partitioned by batch; each batch
+    is then recorded in ``intake_commits``. A rerun skips committed batches and
+    overwrites only the partitions of the others, so no ticket is appended twice.
+    """
+    out = output_folder(spark, out_dir, "intake")
+    checkpoint_root(spark)
+    decisions = _intake_decisions(spark, folder).checkpoint()
+    appended = commit_batches(decisions, out)
+    return appended.select("batch_no", "received_at", "service_order_id", "reasons", "accepted")

@@ -1,0 +1,63 @@
+"""Batch-by-batch appends with a commit log, safe to rerun after a stop.
+
+Rows of each batch are written to their own partition with dynamic partition
+overwrite, so rewriting an uncommitted batch replaces its partial output instead of
+adding to it. A batch counts as appended once its row is in the commit log.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from termdesk.plans.intake import TICKET_COLUMNS
+
+APPENDED = "service_order_appended"
+REFUSED = "service_order_intake_refused"
+COMMITS = "intake_commits"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def committed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    path = os.path.join(out_dir, COMMITS)
+    if _exists(spark, path):
+        return spark.read.parquet(path).select("batch_no").distinct()
+    return spark.createDataFrame([], "batch_no bigint")
+
+
+def commit_batches(decisions: DataFrame, out_dir: str) -> DataFrame:
+    """Append the accepted tickets of every uncommitted batch, then record the batches."""
+    spark = decisions.sparkSession
+    pending = decisions.join(committed_batches(spark, out_dir), "batch_no", "left_anti")
+    (
+        pending.where(F.col("accepted"))
+        .select(*TICKET_COLUMNS, "batch_no")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_no")
+        .parquet(os.path.join(out_dir, APPENDED))
+    )
+    (
+        pending.where(~F.col("accepted"))
+        .select(*TICKET_COLUMNS, "received_at", "reasons", "batch_no")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_no")
+        .parquet(os.path.join(out_dir, REFUSED))
+    )
+    (
+        pending.groupBy("batch_no")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("accepted")).alias("accepted_rows"))
+        .withColumn("committed_at", F.localtimestamp())
+        .write.mode("append")
+        .parquet(os.path.join(out_dir, COMMITS))
+    )
+    return decisions
