@@ -17,6 +17,9 @@ from termdesk.plans import backlog, banks, causes, intake, loading, quality, sla
 from termdesk.schema import DOMAIN_TABLES, QUANTITY_RULE
 from termdesk.sources import catalog
 from termdesk.session import checkpoint_root
+from termdesk.streaming import compliance as streaming_compliance
+from termdesk.streaming import intake as streaming_intake
+from termdesk.streaming import volume as streaming_volume
 from termdesk.sources.batches import commit_batches
 from termdesk.sources.sinks import commit_validated, output_folder, write_table
 from termdesk.sources.tables import read_table, table_path
@@ -412,3 +415,38 @@ def append_intake_batches(spark: SparkSession, folder: str, out_dir: str | None
     decisions = _intake_decisions(spark, folder).checkpoint()
     appended = commit_batches(decisions, out)
     return appended.select("batch_no", "received_at", "service_order_id", "reasons", "accepted")
+
+
+# Streaming
+
+
+def _stream_folders(spark: SparkSession, out_dir: str | None, purpose: str) -> tuple[str, str]:
+    out = output_folder(spark, out_dir, purpose)
+    return out, f"{out}/_checkpoint"
+
+
+def stream_ticket_volume_hourly(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Runs the hourly volume stream over the ticket file in ``folder`` until it is read."""
+    out, ck = _stream_folders(spark, out_dir, "stream-volume")
+    return streaming_volume.run_hourly_volume(spark, folder, out, ck, file_glob="service_order.parquet")
+
+
+def stream_sla_compliance_daily(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out, ck = _stream_folders(spark, out_dir, "stream-compliance")
+    return streaming_compliance.run_daily_compliance(
+        spark, folder, _t(spark, folder, "bank"), out, ck, file_glob="service_order.parquet"
+    )
+
+
+def stream_intake_append(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out, ck = _stream_folders(spark, out_dir, "stream-intake")
+    return streaming_intake.run_intake_append(
+        spark,
+        folder,
+        _t(spark, folder, "service_order"),
+        _t(spark, folder, "bank"),
+        _t(spark, folder, "terminal"),
+        out,
+        ck,
+        file_glob="service_order_intake.parquet",
+    )

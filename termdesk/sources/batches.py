@@ -19,7 +19,7 @@ REFUSED = "service_order_intake_refused"
 COMMITS = "intake_commits"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,7 +28,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def committed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
     path = os.path.join(out_dir, COMMITS)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.parquet(path).select("batch_no").distinct()
     return spark.createDataFrame([], "batch_no bigint")
 
