@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termdesk.operators import constraints
-from termdesk.plans import backlog, banks, causes, intake, loading, quality, sla, staff, stock, summaries, volume
+from termdesk.plans import backlog, banks, causes, forecast, intake, loading, model, quality, sla, staff, stock, summaries, volume
 from termdesk.schema import DOMAIN_TABLES, QUANTITY_RULE
 from termdesk.sources import catalog
 from termdesk.session import checkpoint_root
@@ -450,3 +450,14 @@ def stream_intake_append(spark: SparkSession, folder: str, out_dir: str | None =
         ck,
         file_glob="service_order_intake.parquet",
     )
+
+
+# Models and forecasts
+
+
+def breach_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return model.breach_risk_model(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+def ticket_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.ticket_volume_forecast(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
