@@ -1,91 +1,128 @@
 """Match each probe event with the latest earlier build event on the same key.
 
-This is an as-of join with a bounded look-back, expressed as one sort per (key, time
-bucket) instead of a self-join that would pair every two events of a key. Time is cut
-into buckets as wide as the look-back; a build event is copied into its own bucket and
-the next, so every build event within the look-back of a probe shares the probe's
-bucket. A key holding a large share of the rows is thus split over many tasks.
+This is an as-of join with a bounded look-back. A self-join would pair every two
+events of a key, and one sort per key would put a key holding a large share of rows
+into one task. Instead time is cut into buckets (a day by default), and:
+
+1. Within each (key, bucket), one sort of build and probe events gives every probe the
+   latest build before it in its own bucket.
+2. A small summary holds each (key, bucket)'s last build. A running "last" over the
+   summary, ordered by bucket, carries the latest build from earlier buckets into every
+   bucket that has probes.
+3. A probe without a build earlier in its own bucket takes the carried one.
+
+Nothing is copied between buckets, so buckets can be as narrow as the data needs. The
+summary has one row per (key, bucket) with builds, far fewer than events.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_BUILD = "struct<t:timestamp_ntz,bid:string>"
+
+
+def _point(c: Column) -> Column:
+    """The (time, id) of a build struct; NULL stays NULL."""
+    return F.when(c.isNotNull(), F.struct(c["t"].alias("t"), c["bid"].alias("bid")))
+
+
+def _pick(first: Column, fallback: Column, pid: Column) -> Column:
+    """``first`` unless it is the probe's own event, then ``fallback``."""
+    return F.when(first["bid"] == pid, fallback).otherwise(first)
+
 
 def latest_build_before_probe(
     build: DataFrame,
     probe: DataFrame,
     key: str,
     lookback_seconds: int,
+    bucket_seconds: int = 86400,
 ) -> DataFrame:
-    """For each probe row, the latest build row with ``time <= probe time`` and same key.
+    """For each probe row, the latest build row with ``time <= probe time`` and the same key.
 
-    ``build`` has columns (key, time, id); ``probe`` has (key, time, id). Build rows
-    are ordered by (time, id), so among equal times the greatest id is latest. A probe
-    never matches the build row with its own id; then the build row before it is used.
-    Returns (key, id, time, match_id, match_time) for probes with a match within
-    ``lookback_seconds``; ``match_time`` is the matched build time.
+    ``build`` and ``probe`` have columns (key, time, id). Build rows are ordered by
+    (time, id), so among equal times the greatest id is latest. A probe never matches
+    the build row with its own id; the build row before it is used instead. Returns
+    (key, id, time, match_id, match_time) for probes with a match at most
+    ``lookback_seconds`` earlier.
     """
-    width = F.lit(lookback_seconds)
-
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
-    def bucket(ts):
-        # Seconds since a fixed local epoch: zone-free, so buckets are exactly W wide.
-        return F.floor((ts - epoch).cast("decimal(20,6)") / width)
+    def bucket(ts: Column) -> Column:
+        # Seconds since a fixed local epoch: zone-free, so every bucket is equally wide.
+        return F.floor((ts - epoch).cast("decimal(20,6)") / F.lit(bucket_seconds))
 
-    b = build.select(key, F.col("time").alias("t"), F.col("id").alias("bid"))
-    b = b.withColumn("_b0", bucket(F.col("t")))
-    b = b.select(key, "t", "bid", F.explode(F.array(F.col("_b0"), F.col("_b0") + 1)).alias("_bucket"))
-    within = Window.partitionBy(key, "_bucket").orderBy("t", "bid")
-    b = b.withColumn("_prev", F.lag(F.struct(F.col("t").alias("t"), F.col("bid").alias("bid"))).over(within))
+    def point(t: str, bid: str) -> Column:
+        return F.struct(F.col(t).alias("t"), F.col(bid).alias("bid"))
 
-    p = probe.select(key, F.col("time").alias("t"), F.col("id").alias("pid"))
-    p = p.withColumn("_bucket", bucket(F.col("t")))
+    b = build.select(key, F.col("time").alias("t"), F.col("id").alias("bid")).withColumn("_bucket", bucket(F.col("t")))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy("t", "bid")
+    b = b.withColumn("_prev", F.lag(point("t", "bid")).over(in_bucket))
+    p = probe.select(key, F.col("time").alias("t"), F.col("id").alias("pid")).withColumn("_bucket", bucket(F.col("t")))
 
-    # Build rows sort before probes at the same time (kind 0 before 1), since a build
-    # time equal to the probe time counts as earlier.
+    # 1. Latest build before each probe inside its own bucket. Builds sort before probes
+    #    at the same time, since a build at the probe's time counts as earlier.
     events = b.select(
-        key,
-        "_bucket",
-        "t",
-        F.lit(0).alias("_kind"),
-        F.struct(F.col("t").alias("t"), F.col("bid").alias("bid"), F.col("_prev").alias("prev")).alias("_build"),
+        key, "_bucket", "t", F.lit(0).alias("_kind"), F.col("bid"),
+        F.struct(F.col("t").alias("t"), F.col("bid").alias("bid"), F.col("_prev").alias("prev")).alias("_b"),
         F.lit(None).cast("string").alias("pid"),
     ).unionByName(
         p.select(
-            key,
-            "_bucket",
-            "t",
-            F.lit(1).alias("_kind"),
-            F.lit(None)
-            .cast("struct<t:timestamp_ntz,bid:string,prev:struct<t:timestamp_ntz,bid:string>>")
-            .alias("_build"),
-            "pid",
+            key, "_bucket", "t", F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("bid"),
+            F.lit(None).cast(f"struct<t:timestamp_ntz,bid:string,prev:{_BUILD}>").alias("_b"), "pid",
         )
     )
     running = (
         Window.partitionBy(key, "_bucket")
-        .orderBy("t", "_kind", F.col("_build.bid"))
+        .orderBy("t", "_kind", "bid")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matched = (
-        events.withColumn("_last", F.last("_build", ignorenulls=True).over(running))
-        .where(F.col("_kind") == 1)
-        .withColumn(
-            "_m",
-            F.when(F.col("_last.bid") == F.col("pid"), F.col("_last.prev")).otherwise(
-                F.struct(F.col("_last.t").alias("t"), F.col("_last.bid").alias("bid"))
-            ),
+    probes = events.withColumn("_own", F.last("_b", ignorenulls=True).over(running)).where(F.col("_kind") == 1)
+
+    # 2. Per (key, bucket): its last build, and the latest build of all earlier buckets
+    #    carried forward over buckets. Each carried build keeps the build before it (in
+    #    its own bucket, or carried into that bucket) in case it is the probe's own event.
+    summary = b.groupBy(key, "_bucket").agg(
+        F.max(F.struct(F.col("t").alias("t"), F.col("bid").alias("bid"), F.col("_prev").alias("prev"))).alias("_last")
+    )
+    slots = (
+        summary.unionByName(
+            p.select(key, "_bucket").distinct().withColumn("_last", F.lit(None).cast(summary.schema["_last"].dataType))
         )
-        .where(F.col("_m.bid").isNotNull())
+        .groupBy(key, "_bucket")
+        .agg(F.max("_last").alias("_last"))
+    )
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    slots = slots.withColumn("_before", F.last("_last", ignorenulls=True).over(earlier))
+    info = F.when(
+        F.col("_last").isNotNull(),
+        F.struct(
+            F.col("_last.t").alias("t"),
+            F.col("_last.bid").alias("bid"),
+            F.coalesce(F.col("_last.prev"), _point(F.col("_before"))).alias("prev"),
+        ),
     )
-    in_range = (F.col("t") - F.col("_m.t")).cast("decimal(20,6)") <= width
-    return matched.where(in_range).select(
+    slots = slots.withColumn("_info", info).withColumn("_carry", F.last("_info", ignorenulls=True).over(earlier))
+    slots = slots.select(key, "_bucket", "_carry")
+
+    # 3. Own bucket first, then the carried build; skip the probe's own build event.
+    own_prev = F.coalesce(F.col("_own.prev"), _point(F.col("_carry")))
+    own = _point(F.col("_own"))
+    carry = _point(F.col("_carry"))
+    carry_prev = F.col("_carry.prev")
+    pid = F.col("pid")
+    matched = probes.join(slots, [key, "_bucket"], "left").withColumn(
+        "_m",
+        F.when(F.col("_own").isNotNull(), _pick(own, own_prev, pid)).otherwise(_pick(carry, carry_prev, pid)),
+    )
+    ok = F.col("_m.bid").isNotNull() & (F.col("_m.bid") != pid)
+    in_range = (F.col("t") - F.col("_m.t")).cast("decimal(20,6)") <= F.lit(lookback_seconds)
+    return matched.where(ok & in_range).select(
         key,
         F.col("pid").alias("id"),
-        "t",
+        F.col("t").alias("time"),
         F.col("_m.bid").alias("match_id"),
         F.col("_m.t").alias("match_time"),
-    ).withColumnRenamed("t", "time")
+    )

@@ -47,7 +47,9 @@ def daily_backlog(
     )
 
 
-def repeat_faults(so: DataFrame, window_seconds: int = REPEAT_WINDOW_SECONDS) -> DataFrame:
+def repeat_faults(
+    so: DataFrame, window_seconds: int = REPEAT_WINDOW_SECONDS, bucket_seconds: int = 86400
+) -> DataFrame:
     """Tickets raised on a terminal within the window after another ticket on it was resolved.
 
     The previous ticket is the closed one on the same terminal with the latest
@@ -61,7 +63,7 @@ def repeat_faults(so: DataFrame, window_seconds: int = REPEAT_WINDOW_SECONDS) ->
     probe = so.where(tid.isNotNull() & created().isNotNull()).select(
         tid.alias("terminal_id"), created().alias("time"), F.col("service_order_id").alias("id")
     )
-    m = latest_build_before_probe(build, probe, "terminal_id", window_seconds)
+    m = latest_build_before_probe(build, probe, "terminal_id", window_seconds, bucket_seconds)
     return m.select(
         F.col("id").alias("service_order_id"),
         "terminal_id",

@@ -3,9 +3,11 @@
 Examples are closed tickets with both times; the label is whether the rounded hours
 exceed the bank id's SLA. Features use only the bank id (and its SLA), the reported
 fault text, and the creation time (hour of day, day of week, days since the start of
-the data), never later comments or the resolution. A gradient-boosted tree ensemble
-is trained with Spark ML on tickets created before a split date and scores those
-created on or after it, so the quality measured on the scored tickets is held out.
+the data), never later comments or the resolution. Hour of day and weekday are
+one-hot encoded, since breach rates jump between day and night rather than rising
+steadily. A logistic regression is trained with Spark ML (a few dozen distributed
+passes) on tickets created before a split date and scores those created on or after
+it, so the quality measured on the scored tickets is held out.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -25,7 +27,8 @@ from termdesk.plans.common import closed, created, resolved, with_bank
 
 DEFAULT_SPLIT = dt.datetime(2017, 1, 1)
 ORIGIN = dt.date(2016, 6, 1)
-NUMERIC = ["sla", "hour", "weekday", "day_index"]
+NUMERIC = ["sla", "day_index"]
+CATEGORICAL = ["bank_id", "fault", "hour", "weekday"]
 
 
 def breach_examples(so: DataFrame, bank: DataFrame) -> DataFrame:
@@ -39,19 +42,21 @@ def breach_examples(so: DataFrame, bank: DataFrame) -> DataFrame:
         F.col("bank_id"),
         F.coalesce(F.when(fault != F.lit(""), fault), F.lit("UNKNOWN")).alias("fault"),
         F.col("sla_time").cast("double").alias("sla"),
-        F.hour(created()).cast("double").alias("hour"),
-        F.dayofweek(created()).cast("double").alias("weekday"),
+        F.hour(created()).cast("string").alias("hour"),
+        F.dayofweek(created()).cast("string").alias("weekday"),
         F.datediff(created().cast("date"), F.lit(ORIGIN.isoformat()).cast("date")).cast("double").alias("day_index"),
     ).withColumn("label", F.col("breach").cast("double"))
 
 
-def breach_pipeline(seed: int = 7) -> Pipeline:
+def breach_pipeline() -> Pipeline:
+    indexed = [f"{c}_ix" for c in CATEGORICAL]
+    encoded = [f"{c}_vec" for c in CATEGORICAL]
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=["bank_id", "fault"], outputCols=["bank_ix", "fault_ix"], handleInvalid="keep"),
-            OneHotEncoder(inputCols=["bank_ix", "fault_ix"], outputCols=["bank_vec", "fault_vec"], handleInvalid="keep"),
-            VectorAssembler(inputCols=NUMERIC + ["bank_vec", "fault_vec"], outputCol="features"),
-            GBTClassifier(maxIter=30, maxDepth=5, seed=seed),
+            StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+            VectorAssembler(inputCols=NUMERIC + encoded, outputCol="features"),
+            LogisticRegression(maxIter=50, regParam=0.001),
         ]
     )
 

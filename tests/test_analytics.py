@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ def test_chains_long_and_looping(spark):
     assert all(got[k][1] is None for k in (10_001, 10_003, 20_002, 30_001))
 
 
-def test_repeat_faults_hot_terminal(spark):
+@pytest.mark.parametrize("bucket", [3600, 86400, 7 * 86400])
+def test_repeat_faults_hot_terminal(spark, bucket):
     # One made-up terminal holds most tickets; matches must equal a brute-force search.
     rows, start = [], T(2016, 6, 1)
     for i in range(400):
@@ -35,13 +37,16 @@ def test_repeat_faults_hot_terminal(spark):
         rows.append(ticket(f"S{i:04d}", created=c, resolved=c + dt.timedelta(hours=3 + i % 5), terminal="HOT",
                            status="Closed" if i % 3 else "Open"))
     rows.append(ticket("SELF", created=T(2016, 7, 1, 5), resolved=T(2016, 7, 1, 5), terminal="HOT"))
+    # Resolved a day before it was created, with an earlier ticket two days before that.
+    rows.append(ticket("BACK0", created=T(2016, 8, 1), resolved=T(2016, 8, 2), terminal="T3"))
+    rows.append(ticket("BACK", created=T(2016, 8, 5, 12), resolved=T(2016, 8, 4, 12), terminal="T3"))
     rows.append(ticket("TIE1", created=T(2016, 9, 1), resolved=T(2016, 9, 2), terminal="T2"))
     rows.append(ticket("TIE2", created=T(2016, 9, 1), resolved=T(2016, 9, 2), terminal="T2"))
     rows.append(ticket("NEXT", created=T(2016, 9, 9), resolved=None, status="Open", terminal="T2"))
     rows.append(ticket("LATE", created=T(2016, 9, 20), resolved=None, status="Open", terminal="T2"))
     so = table(spark, "service_order", rows)
     got = {r.service_order_id: (r.previous_service_order_id, float(r.hours_since_previous))
-           for r in backlog.repeat_faults(so).collect()}
+           for r in backlog.repeat_faults(so, bucket_seconds=bucket).collect()}
     pdf = pd.DataFrame(rows)
     want = {}
     for _, t in pdf.iterrows():
@@ -56,7 +61,7 @@ def test_repeat_faults_hot_terminal(spark):
             hours = (t.service_order_creation_time - best.service_order_resolution_time).total_seconds() / 3600
             want[t.service_order_id] = (best.service_order_id, round(hours, 2))
     assert got == want
-    assert got["NEXT"][0] == "TIE2" and "LATE" not in got
+    assert got["NEXT"][0] == "TIE2" and "LATE" not in got and got["BACK"][0] == "BACK0"
 
 
 def test_top_terminals_salted_equals_plain_rank(spark, data_root):
