@@ -171,6 +171,23 @@ def failed_rules(checks: list[tuple[str, Column]]) -> Column:
     return F.filter(flagged, lambda x: x.isNotNull())
 
 
+def all_present(keys: list[str]) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
+def left_join_keyed(df: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys``; rows with a NULL key part keep NULLs from ``right``.
+
+    In a shuffled join, NULL-key rows hash to one partition; adaptive execution's skew
+    handling splits such a partition of the left side, and a small ``right`` is
+    broadcast, so the rows are never gathered into one task.
+    """
+    return df.join(right, keys, "left")
+
+
 def duplicate_flag(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
     """Add ``flag``: true when the key tuple is held by more than one row.
 
@@ -178,14 +195,11 @@ def duplicate_flag(df: DataFrame, keys: list[str], flag: str) -> DataFrame:
     large share of rows is combined map-side and split by adaptive skew handling in the
     join, rather than gathered into one window partition.
     """
-    complete = F.lit(True)
-    for k in keys:
-        complete = complete & F.col(k).isNotNull()
     counts = (
-        df.where(complete)
+        df.where(all_present(keys))
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .select(*keys, F.lit(True).alias(flag))
     )
-    return df.join(counts, keys, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return left_join_keyed(df, counts, keys).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
