@@ -461,3 +461,16 @@ def breach_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def ticket_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.ticket_volume_forecast(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+# Further reports
+
+
+def sla_compliance_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return sla.sla_compliance_by_department(
+        _t(spark, folder, "service_order_assignment"), _t(spark, folder, "service_order"), _t(spark, folder, "bank")
+    )
+
+
+def backlog_age_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.backlog_age_profile(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))

@@ -114,3 +114,42 @@ SELECT service_order_id, tid AS terminal_id, pid AS previous_service_order_id,
        {sql_hundredths('r', 'c')} / 100.0 AS hours_since_previous
 FROM m WHERE rn = 1
 """
+
+
+# Age bands of open tickets, as (label, lower bound in hours); the last has no upper bound.
+AGE_BANDS = (("under 1 day", 0), ("1 to 7 days", 24), ("7 to 30 days", 168), ("30 days or more", 720))
+
+
+def backlog_age_profile(so: DataFrame, bank: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Open tickets per bank id (NULL its own row) and age band at ``as_of``, with those past SLA.
+
+    Age is ``as_of`` minus creation in exact hours; tickets without a creation time form
+    the band 'unknown', and tickets created after ``as_of`` the band 'not yet created'.
+    """
+    age_hours = (ntz(as_of) - created()).cast("decimal(20,6)") / F.lit(3600)
+    band = F.when(created().isNull(), F.lit("unknown")).when(age_hours < 0, F.lit("not yet created"))
+    for label, lower in reversed(AGE_BANDS):
+        band = band.when(age_hours >= lower, F.lit(label))
+    rows = opened(so).join(bank.select("bank_id", "sla_time"), "bank_id", "left")
+    overdue = F.coalesce(age_hours > F.col("sla_time"), F.lit(False))
+    return (
+        rows.withColumn("age_band", band)
+        .groupBy("bank_id", "age_band")
+        .agg(F.count(F.lit(1)).alias("open_tickets"), F.count_if(overdue).alias("overdue_tickets"))
+    )
+
+
+BACKLOG_AGE_PROFILE_SQL = """
+WITH o AS (
+  SELECT s.bank_id, b.sla_time,
+         date_diff('microsecond', s.service_order_creation_time, TIMESTAMP '2017-02-01 00:00:00') / 3600000000.0 AS age
+  FROM service_order s LEFT JOIN bank b ON s.bank_id = b.bank_id
+  WHERE s.service_order_status = 'Open'
+)
+SELECT bank_id,
+       CASE WHEN age IS NULL THEN 'unknown' WHEN age < 0 THEN 'not yet created'
+            WHEN age >= 720 THEN '30 days or more' WHEN age >= 168 THEN '7 to 30 days'
+            WHEN age >= 24 THEN '1 to 7 days' ELSE 'under 1 day' END AS age_band,
+       count(*)::BIGINT AS open_tickets, count_if(coalesce(age > sla_time, false))::BIGINT AS overdue_tickets
+FROM o GROUP BY ALL
+"""

@@ -396,3 +396,44 @@ SELECT bank_name, period, count(*)::BIGINT AS tickets,
        quantile_disc(hours, 0.5) AS p50_hours, quantile_disc(hours, 0.9) AS p90_hours
 FROM k GROUP BY ALL
 """
+
+
+def sla_compliance_by_department(
+    assignment: DataFrame, so: DataFrame, bank: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Per assigning department and period, closed tickets it handled and the share within SLA.
+
+    Shows whether the phone-first change helped every team. A ticket counts once per
+    department however many of its engineers were assigned under it; (ticket,
+    department) pairs are de-duplicated before the join.
+    """
+    tickets = with_hours(with_bank(closed(so).where(resolved().isNotNull()), bank, "sla_time")).select(
+        rtrim_id(F.col("service_order_id")).alias("sid"),
+        period_label(resolved(), cutoff).alias("period"),
+        F.coalesce(F.col("resolution_hours") <= F.col("sla_time"), F.lit(False)).alias("ok"),
+    )
+    pairs = assignment.select(
+        rtrim_id(F.col("service_order_id")).alias("sid"), rtrim_id(F.col("department_id")).alias("department_id")
+    ).distinct()
+    return (
+        pairs.join(tickets, "sid", "inner")
+        .groupBy("department_id", "period")
+        .agg(F.count(F.lit(1)).alias("tickets"), F.count_if(F.col("ok")).alias("tickets_within_sla"))
+        .withColumn("compliance_pct", percent_of_total(F.col("tickets_within_sla"), F.col("tickets")))
+    )
+
+
+SLA_COMPLIANCE_BY_DEPARTMENT_SQL = f"""
+WITH t AS (
+  SELECT rtrim(s.service_order_id) AS sid, {_H} AS h, b.sla_time,
+         CASE WHEN s.service_order_resolution_time < {_CUT} THEN 'Before Solution' ELSE 'After Solution' END AS period
+  FROM service_order s JOIN bank b ON s.bank_id = b.bank_id
+  WHERE s.service_order_status = 'Closed' AND s.service_order_resolution_time IS NOT NULL
+),
+p AS (SELECT DISTINCT rtrim(service_order_id) AS sid, nullif(rtrim(department_id), '') AS department_id
+      FROM service_order_assignment)
+SELECT p.department_id, t.period, count(*)::BIGINT AS tickets,
+       count_if(t.h <= t.sla_time * 100)::BIGINT AS tickets_within_sla,
+       {sql_percent('count_if(t.h <= t.sla_time * 100)', 'count(*)')} AS compliance_pct
+FROM p JOIN t ON p.sid = t.sid GROUP BY ALL
+"""
