@@ -93,7 +93,8 @@ def phone_fix_rate_by_bank(
 def root_cause_shift(so: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Per comment, counts and shares before and after the cutoff.
 
-    Period totals are scalar subqueries over the per-comment counts, evaluated once.
+    Both period totals come from one scalar subquery over the kept tickets, evaluated
+    once, so no row is paired with a totals row by a join.
     """
     kept = (
         closed(so)
@@ -104,14 +105,15 @@ def root_cause_shift(so: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> Dat
         F.count_if(F.col("before")).alias("calls_before"),
         F.count_if(~F.col("before")).alias("calls_after"),
     )
-    total_before = per_comment.agg(F.sum("calls_before")).scalar()
-    total_after = per_comment.agg(F.sum("calls_after")).scalar()
+    totals = kept.agg(
+        F.struct(F.count_if(F.col("before")).alias("b"), F.count_if(~F.col("before")).alias("a"))
+    ).scalar()
     return per_comment.select(
         "engineer_comments",
         "calls_before",
         "calls_after",
-        percent_of_total(F.col("calls_before"), total_before).alias("share_before_pct"),
-        percent_of_total(F.col("calls_after"), total_after).alias("share_after_pct"),
+        percent_of_total(F.col("calls_before"), totals["b"]).alias("share_before_pct"),
+        percent_of_total(F.col("calls_after"), totals["a"]).alias("share_after_pct"),
     )
 
 
