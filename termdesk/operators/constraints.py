@@ -82,7 +82,7 @@ def foreign_key_orphans(
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     keys = parent.select(key_value(parent_spec, parent_column).alias("value")).where(F.col("value").isNotNull())
-    return values.join(keys.distinct(), "value", "left_anti").select(
+    return values.join(keys, "value", "left_anti").select(
         F.lit(child_spec.name).alias("child_table"), F.lit(column).alias("child_column"), "value", "rows"
     )
 
@@ -106,7 +106,6 @@ def composite_foreign_key_orphans(
     keys = (
         parent.select(*[key_value(parent_spec, c).alias(n) for c, n in zip(parent_columns, names)])
         .dropna(subset=names)
-        .distinct()
     )
     return values.join(keys, names, "left_anti").select(
         F.lit(child_spec.name).alias("child_table"), F.array(*names).alias("key_values"), "rows"
@@ -178,6 +177,26 @@ def all_present(keys: list[str]) -> Column:
     return cond
 
 
+def with_match_flag(
+    df: DataFrame, parent: DataFrame, keys: list[str], flag: str, parent_keys: list[str] | None = None
+) -> DataFrame:
+    """Add ``flag``: some ``parent`` row has the row's ``keys`` in ``parent_keys``.
+
+    A correlated EXISTS, planned as an existence join: every row keeps exactly one
+    output row whatever the parent's duplicates, and the parent needs no distinct.
+    The row's keys are first copied under names the parent cannot have, so the
+    correlation can only resolve against the outer rows.
+    """
+    parent_keys = parent_keys or keys
+    outer = [f"_outer_key_{i}" for i in range(len(keys))]
+    inner = parent.select(*[F.col(pk).alias(f"_parent_key_{i}") for i, pk in enumerate(parent_keys)])
+    cond = F.lit(True)
+    for i, name in enumerate(outer):
+        cond = cond & (F.col(f"_parent_key_{i}") == F.col(name).outer())
+    tagged = df.select("*", *[F.col(k).alias(o) for k, o in zip(keys, outer)])
+    return tagged.withColumn(flag, inner.where(cond).exists()).drop(*outer)
+
+
 def left_join_keyed(df: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Left join on ``keys``; rows with a NULL key part keep NULLs from ``right``.
 
