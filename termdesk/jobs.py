@@ -292,7 +292,7 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.table_profile(_tables(spark, folder))
 
 
-def add_quantity_constraint(spark: SparkSession, folder: str, table: str = "warehouse") -> DataFrame:
+def add_quantity_constraint(spark: SparkSession, folder: str, table: str = "default.warehouse") -> DataFrame:
     """Try to attach quantity > -1 to the stored warehouse table; record it only if no row breaks it."""
     stored = catalog.register_table(spark, table, table_path(folder, "warehouse"))
     result = quality.add_quantity_constraint(stored)

@@ -182,3 +182,15 @@ def test_hire_date_loaded_as_midnight_or_default(spark):
     d = table(spark, "department", [{"department_id": "D1"}])
     got = {r.employee_id: r.date_of_hire for r in loading.validate_employee(e, d).collect()}
     assert got == {1: dt.datetime(2017, 2, 1), 2: dt.datetime(1975, 3, 5)}
+
+
+def test_quantity_rule_recorded_only_when_added(spark, data_root, tmp_path):
+    from termdesk.sources import catalog
+
+    rows = [{"warehouse_id": "W1", "terminal_part_no": "P1", "quantity": 0}]
+    table(spark, "warehouse", rows).write.parquet(str(tmp_path / "warehouse.parquet"))
+    assert jobs.add_quantity_constraint(spark, str(tmp_path), table="default.stock_rule_clean").first().added
+    assert catalog.table_rules(spark, "default.stock_rule_clean") == {"quantity > -1": "quantity > -1"}
+    res = jobs.add_quantity_constraint(spark, f"{data_root}/odd", table="default.stock_rule_odd")
+    assert res.first().added is False
+    assert catalog.table_rules(spark, "default.stock_rule_odd") == {}
