@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import inspect
 import os
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from termdesk import jobs
 from tests.helpers import duck, spark_rows, sql_rows
 
-MODULES = ("sla", "volume", "banks", "causes", "summaries", "staff", "stock", "backlog", "quality")
+MODULES = ("sla", "volume", "banks", "causes", "summaries", "staff", "stock", "backlog", "quality", "loading")
 
 # Reports whose result is approximate by design: (key width, relative tolerance).
 APPROXIMATE = {"resolution_hours_quantiles": (2, 0.05), "distinct_terminals_monthly": (2, 0.05)}
@@ -37,11 +38,15 @@ def _close(a, b, tol):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_sql(spark, data_root, name, sql, scale):
+def test_report_matches_sql(spark, data_root, name, sql, scale, tmp_path):
     folder = os.path.join(data_root, scale)
     if not os.path.isdir(folder):
         folder = os.path.join(os.path.dirname(data_root.rstrip("/")), scale)
-    got = spark_rows(getattr(jobs, name)(spark, folder))
+    job = getattr(jobs, name)
+    if "out_dir" in inspect.signature(job).parameters:
+        got = spark_rows(job(spark, folder, out_dir=str(tmp_path)))
+    else:
+        got = spark_rows(job(spark, folder))
     want = sql_rows(duck(folder), sql)
     if name in APPROXIMATE:
         width, tol = APPROXIMATE[name]
