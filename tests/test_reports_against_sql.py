@@ -11,7 +11,21 @@ import pytest
 from termdesk import jobs
 from tests.helpers import duck, spark_rows, sql_rows
 
-MODULES = ("sla", "volume", "banks", "causes", "summaries", "staff", "stock", "backlog", "quality", "loading")
+MODULES = (
+    "termdesk.plans.sla",
+    "termdesk.plans.volume",
+    "termdesk.plans.banks",
+    "termdesk.plans.causes",
+    "termdesk.plans.summaries",
+    "termdesk.plans.staff",
+    "termdesk.plans.stock",
+    "termdesk.plans.backlog",
+    "termdesk.plans.quality",
+    "termdesk.plans.loading",
+    "termdesk.plans.intake",
+    "termdesk.streaming.volume",
+    "termdesk.streaming.compliance",
+)
 
 # Reports whose result is approximate by design: (key width, relative tolerance).
 APPROXIMATE = {"resolution_hours_quantiles": (2, 0.05), "distinct_terminals_monthly": (2, 0.05)}
@@ -20,7 +34,7 @@ APPROXIMATE = {"resolution_hours_quantiles": (2, 0.05), "distinct_terminals_mont
 def reference_sql():
     out = {}
     for m in MODULES:
-        mod = importlib.import_module(f"termdesk.plans.{m}")
+        mod = importlib.import_module(m)
         for name in dir(mod):
             if name.endswith("_SQL") and not name.startswith("_"):
                 out[name[:-4].lower()] = getattr(mod, name)
