@@ -7,22 +7,10 @@ from termdesk.session import local_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("local[*]")
-    yield session
+    return local_session("local[*]")
 
 
 @pytest.fixture(scope="session")
 def data_root():
+    """The folder holding the sf0.001, sf0.01, sf0.1 and odd table folders."""
     return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def sf001(data_root):
-    return os.path.join(data_root, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd(data_root):
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")
-    ) else os.path.join(data_root, "odd")

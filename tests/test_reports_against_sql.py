@@ -54,8 +54,6 @@ def _close(a, b, tol):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql(spark, data_root, name, sql, scale, tmp_path):
     folder = os.path.join(data_root, scale)
-    if not os.path.isdir(folder):
-        folder = os.path.join(os.path.dirname(data_root.rstrip("/")), scale)
     job = getattr(jobs, name)
     if "out_dir" in inspect.signature(job).parameters:
         got = spark_rows(job(spark, folder, out_dir=str(tmp_path)))
