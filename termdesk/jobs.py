@@ -312,8 +312,16 @@ def terminal_bank_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 # Validated loading
 
 
-def _commit(validated: DataFrame, out: str, name: str, renames: dict[str, str] | None = None) -> DataFrame:
-    accepted, _ = commit_validated(validated, out, name, loading.typed(name, renames), loading.raw(name))
+def _commit(
+    validated: DataFrame,
+    out: str,
+    name: str,
+    renames: dict[str, str] | None = None,
+    cluster_by: list[str] | None = None,
+) -> DataFrame:
+    accepted, _ = commit_validated(
+        validated, out, name, loading.typed(name, renames), loading.raw(name), cluster_by=cluster_by
+    )
     return accepted
 
 
@@ -352,7 +360,8 @@ def load_service_order(spark: SparkSession, folder: str, out_dir: str | None = N
     validated = loading.validate_service_order(
         _t(spark, folder, "service_order"), _t(spark, folder, "bank"), _t(spark, folder, "terminal")
     )
-    return _commit(validated, out, "service_order")
+    # Clustered by resolution time, so the period filters of the reports skip row groups.
+    return _commit(validated, out, "service_order", cluster_by=["service_order_resolution_time"])
 
 
 def load_assignment(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

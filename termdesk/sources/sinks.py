@@ -29,16 +29,22 @@ def commit_validated(
     name: str,
     typed_columns: list,
     quarantine_columns: list,
+    cluster_by: list[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Write accepted rows as the typed table and rejected rows to the quarantine.
 
-    Returns both tables as read back from their files.
+    ``cluster_by`` sorts rows within each output file (no shuffle), so Parquet
+    row-group statistics on those columns let later filters skip data. Returns both
+    tables as read back from their files.
     """
     spark = validated.sparkSession
     checkpoint_root(spark)
     done = validated.checkpoint()
     ok = F.size("failed_rules") == 0
-    typed_path = write_table(done.where(ok).select(*typed_columns), f"{out_dir}/{name}")
+    typed = done.where(ok).select(*typed_columns)
+    if cluster_by:
+        typed = typed.sortWithinPartitions(*cluster_by)
+    typed_path = write_table(typed, f"{out_dir}/{name}")
     quarantine_path = write_table(
         done.where(~ok).select(*quarantine_columns, "failed_rules"), f"{out_dir}/{name}_quarantine"
     )
