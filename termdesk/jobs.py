@@ -483,3 +483,7 @@ def sla_compliance_by_department(spark: SparkSession, folder: str) -> DataFrame:
 
 def backlog_age_profile(spark: SparkSession, folder: str) -> DataFrame:
     return backlog.backlog_age_profile(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+def first_time_fix_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.first_time_fix_rate(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))

@@ -7,12 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termdesk.functions import elapsed_hours, rtrim_id
+from termdesk.functions import elapsed_hours, percent_of_total, period_label, rtrim_id
 from termdesk.functions.metrics import ntz
 from termdesk.operators.latest_before import latest_build_before_probe
 from termdesk.operators.open_intervals import open_at_day_end
-from termdesk.params import STATUS_CLOSED
-from termdesk.plans.common import created, opened, resolved, sql_hundredths
+from termdesk.params import DEFAULT_CUTOFF, STATUS_CLOSED
+from termdesk.plans.common import closed, created, opened, resolved, sql_hundredths, with_bank
 
 DEFAULT_AS_OF = dt.datetime(2017, 2, 1, 0, 0, 0)
 FIRST_DAY = dt.date(2016, 6, 1)
@@ -153,3 +153,69 @@ SELECT bank_id,
        count(*)::BIGINT AS open_tickets, count_if(coalesce(age > sla_time, false))::BIGINT AS overdue_tickets
 FROM o GROUP BY ALL
 """
+
+
+def _mirror(ts):
+    """Reverse the time axis, so 'earliest at or after' becomes 'latest at or before'."""
+    origin = F.lit("1900-01-01 00:00:00").cast("timestamp_ntz")
+    far = F.lit("2200-01-01 00:00:00").cast("timestamp_ntz")
+    return far - (ts - origin)
+
+
+def first_time_fix_rate(
+    so: DataFrame,
+    bank: DataFrame,
+    cutoff: dt.datetime = DEFAULT_CUTOFF,
+    window_seconds: int = REPEAT_WINDOW_SECONDS,
+    bucket_seconds: int = 86400,
+) -> DataFrame:
+    """Per bank name and period, closed tickets fixed the first time.
+
+    A closed ticket is fixed the first time when no other ticket is raised on its
+    terminal within the window after its resolution. The first later ticket is found
+    with the as-of operator on a reversed time axis; tickets without a terminal or a
+    resolution time count as fixed.
+    """
+    tid = rtrim_id(F.col("terminal_id"))
+    fixed = so.where(
+        (F.col("service_order_status") == F.lit(STATUS_CLOSED)) & resolved().isNotNull() & tid.isNotNull()
+    )
+    later = so.where(tid.isNotNull() & created().isNotNull()).select(
+        tid.alias("terminal_id"), _mirror(created()).alias("time"), F.col("service_order_id").alias("id")
+    )
+    probes = fixed.select(
+        tid.alias("terminal_id"), _mirror(resolved()).alias("time"), F.col("service_order_id").alias("id")
+    )
+    repeated = latest_build_before_probe(later, probes, "terminal_id", window_seconds, bucket_seconds).select(
+        F.col("id").alias("service_order_id"), F.lit(True).alias("_repeat")
+    )
+    kept = with_bank(closed(so), bank, "bank_name").join(repeated, "service_order_id", "left")
+    first_time = F.col("_repeat").isNull()
+    return (
+        kept.groupBy("bank_name", period_label(resolved(), cutoff).alias("period"))
+        .agg(F.count(F.lit(1)).alias("closed_tickets"), F.count_if(first_time).alias("first_time_fixes"))
+        .withColumn("first_time_fix_pct", percent_of_total(F.col("first_time_fixes"), F.col("closed_tickets")))
+    )
+
+
+FIRST_TIME_FIX_RATE_SQL = """
+WITH c AS (
+  SELECT s.service_order_id, b.bank_name, nullif(rtrim(s.terminal_id), '') AS tid, s.service_order_resolution_time AS r,
+         CASE WHEN s.service_order_resolution_time < TIMESTAMP '2016-11-16 00:00:00'
+              THEN 'Before Solution' ELSE 'After Solution' END AS period
+  FROM service_order s JOIN bank b ON s.bank_id = b.bank_id
+  WHERE s.service_order_status = 'Closed'
+), k AS (
+  SELECT c.*, r IS NOT NULL AND tid IS NOT NULL AND EXISTS (
+    SELECT 1 FROM service_order t
+    WHERE nullif(rtrim(t.terminal_id), '') = c.tid AND t.service_order_id <> c.service_order_id
+      AND t.service_order_creation_time >= c.r
+      AND date_diff('microsecond', c.r, t.service_order_creation_time) <= 604800000000
+  ) AS repeat
+  FROM c
+)
+SELECT bank_name, period, count(*)::BIGINT AS closed_tickets, count_if(NOT repeat)::BIGINT AS first_time_fixes,
+       CASE WHEN count(*) > 0 THEN ((20000 * count_if(NOT repeat) + count(*)) // (2 * count(*))) / 100.0 END
+         AS first_time_fix_pct
+FROM k GROUP BY ALL
+"""
