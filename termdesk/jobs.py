@@ -487,3 +487,9 @@ def backlog_age_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_time_fix_rate(spark: SparkSession, folder: str) -> DataFrame:
     return backlog.first_time_fix_rate(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+def compliance_by_assignee_count(spark: SparkSession, folder: str) -> DataFrame:
+    return sla.compliance_by_assignee_count(
+        _t(spark, folder, "service_order_assignment"), _t(spark, folder, "service_order"), _t(spark, folder, "bank")
+    )

@@ -437,3 +437,55 @@ SELECT p.department_id, t.period, count(*)::BIGINT AS tickets,
        {sql_percent('count_if(t.h <= t.sla_time * 100)', 'count(*)')} AS compliance_pct
 FROM p JOIN t ON p.sid = t.sid GROUP BY ALL
 """
+
+
+def compliance_by_assignee_count(
+    assignment: DataFrame, so: DataFrame, bank: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Per period and number of engineers on a closed ticket: tickets, mean hours, compliance.
+
+    Shows whether tickets handed between engineers take longer. Engineers are counted
+    per ticket from de-duplicated (ticket, engineer) pairs, pre-aggregated before the
+    join; tickets without an assignment count under 0.
+    """
+    per_ticket = (
+        assignment.select(rtrim_id(F.col("service_order_id")).alias("sid"), "employee_id")
+        .distinct()
+        .groupBy("sid")
+        .agg(F.count(F.lit(1)).cast("int").alias("engineers"))
+    )
+    tickets = with_hours(with_bank(closed(so), bank, "sla_time")).select(
+        rtrim_id(F.col("service_order_id")).alias("sid"),
+        "resolution_hours",
+        period_label(resolved(), cutoff).alias("period"),
+        F.coalesce(F.col("resolution_hours") <= F.col("sla_time"), F.lit(False)).alias("ok"),
+    )
+    return (
+        tickets.join(per_ticket, "sid", "left")
+        .withColumn("engineers", F.coalesce(F.col("engineers"), F.lit(0)))
+        .groupBy("period", "engineers")
+        .agg(
+            F.count(F.lit(1)).alias("tickets"),
+            F.round(F.avg("resolution_hours"), 2).cast("decimal(10,2)").alias("mean_resolution_hours"),
+            F.count_if(F.col("ok")).alias("calls_within_sla"),
+        )
+        .withColumn("compliance_pct", percent_of_total(F.col("calls_within_sla"), F.col("tickets")))
+    )
+
+
+COMPLIANCE_BY_ASSIGNEE_COUNT_SQL = f"""
+WITH e AS (
+  SELECT sid, count(*) AS engineers
+  FROM (SELECT DISTINCT rtrim(service_order_id) AS sid, employee_id FROM service_order_assignment) GROUP BY sid
+), t AS (
+  SELECT rtrim(s.service_order_id) AS sid, {_H} AS h, b.sla_time,
+         CASE WHEN s.service_order_resolution_time < {_CUT} THEN 'Before Solution' ELSE 'After Solution' END AS period
+  FROM service_order s JOIN bank b ON s.bank_id = b.bank_id
+  WHERE s.service_order_status = 'Closed'
+)
+SELECT t.period, coalesce(e.engineers, 0)::INTEGER AS engineers, count(*)::BIGINT AS tickets,
+       round(avg(t.h / 100.0), 2) AS mean_resolution_hours,
+       count_if(t.h <= t.sla_time * 100)::BIGINT AS calls_within_sla,
+       {sql_percent('count_if(t.h <= t.sla_time * 100)', 'count(*)')} AS compliance_pct
+FROM t LEFT JOIN e ON t.sid = e.sid GROUP BY ALL
+"""
