@@ -26,14 +26,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m termdesk", description="Run one service-desk job.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("folder", help="folder holding one Parquet file per table")
-    parser.add_argument("--out", help="write the result as Parquet to this path")
+    parser.add_argument("--out", help="write the result as Parquet to this new path")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", default="local[*]", help="Spark master when no session is running")
     args = parser.parse_args(argv)
     spark = local_session(args.master)
     result = getattr(jobs, args.job)(spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

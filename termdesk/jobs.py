@@ -415,9 +415,10 @@ def append_intake_batches(spark: SparkSession, folder: str, out_dir: str | None
     """Judge the intake batches in order and append accepted rows to the ticket table.
 
     Accepted tickets go to ``service_order_appended`` and refused rows with their
-    reasons to ``service_order_intake_refused``, both partitioned by batch; each batch
-    is then recorded in ``intake_commits``. A rerun skips committed batches and
-    overwrites only the partitions of the others, so no ticket is appended twice.
+    reasons to ``service_order_intake_refused``, both partitioned by batch in a new
+    attempt folder; each batch is then recorded in ``intake_commits``. A rerun skips
+    committed batches and writes the others as a new attempt; readers
+    (``sources.batches.appended_tickets``) follow the log, so no ticket is appended twice.
     """
     out = output_folder(spark, out_dir, "intake")
     checkpoint_root(spark)

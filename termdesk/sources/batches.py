@@ -1,13 +1,15 @@
 """Batch-by-batch appends with a commit log, safe to rerun after a stop.
 
-Rows of each batch are written to their own partition with dynamic partition
-overwrite, so rewriting an uncommitted batch replaces its partial output instead of
-adding to it. A batch counts as appended once its row is in the commit log.
+Every attempt writes into a new folder of its own, and a batch counts as appended
+only once a row naming that folder is in the append-only commit log. A rerun skips
+committed batches and writes the others again into a new folder; a partial attempt
+that never reached the log is simply never read. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,36 +28,71 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def committed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+def commit_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(batch_no, attempt) of every committed batch; the first commit of a batch wins."""
     path = os.path.join(out_dir, COMMITS)
-    if path_exists(spark, path):
-        return spark.read.parquet(path).select("batch_no").distinct()
-    return spark.createDataFrame([], "batch_no bigint")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "batch_no bigint, attempt string")
+    log = spark.read.parquet(path)
+    first = log.groupBy("batch_no").agg(F.min_by("attempt", "committed_at").alias("attempt"))
+    return first
+
+
+def committed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    return commit_log(spark, out_dir).select("batch_no")
+
+
+def _committed_rows(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
+    root = os.path.join(out_dir, name)
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(f"{schema}, attempt string").option("basePath", root).parquet(
+        os.path.join(root, "attempt=*")
+    )
+    return rows.join(commit_log(spark, out_dir), ["batch_no", "attempt"], "left_semi").drop("attempt")
+
+
+TICKET_SCHEMA = (
+    "service_order_id string, bank_id string, terminal_id string, service_order_creation_time timestamp_ntz, "
+    "service_order_resolution_time timestamp_ntz, flm_comments string, call_center_comments string, "
+    "engineer_comments string, service_order_status string, batch_no bigint"
+)
+
+
+def appended_tickets(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Typed tickets of every committed batch."""
+    return _committed_rows(spark, out_dir, APPENDED, TICKET_SCHEMA)
+
+
+def refused_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Refused intake rows of every committed batch, with their reasons."""
+    schema = TICKET_SCHEMA.replace("batch_no bigint", "received_at timestamp_ntz, reasons array<string>, batch_no bigint")
+    return _committed_rows(spark, out_dir, REFUSED, schema)
 
 
 def commit_batches(decisions: DataFrame, out_dir: str) -> DataFrame:
     """Append the accepted tickets of every uncommitted batch, then record the batches."""
     spark = decisions.sparkSession
+    attempt = uuid.uuid4().hex
     pending = decisions.join(committed_batches(spark, out_dir), "batch_no", "left_anti")
     (
         pending.where(F.col("accepted"))
         .select(*TICKET_COLUMNS, "batch_no")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("errorifexists")
         .partitionBy("batch_no")
-        .parquet(os.path.join(out_dir, APPENDED))
+        .parquet(os.path.join(out_dir, APPENDED, f"attempt={attempt}"))
     )
     (
         pending.where(~F.col("accepted"))
         .select(*TICKET_COLUMNS, "received_at", "reasons", "batch_no")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("errorifexists")
         .partitionBy("batch_no")
-        .parquet(os.path.join(out_dir, REFUSED))
+        .parquet(os.path.join(out_dir, REFUSED, f"attempt={attempt}"))
     )
     (
         pending.groupBy("batch_no")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("accepted")).alias("accepted_rows"))
+        .withColumn("attempt", F.lit(attempt))
         .withColumn("committed_at", F.localtimestamp())
         .write.mode("append")
         .parquet(os.path.join(out_dir, COMMITS))

@@ -3,7 +3,8 @@
 A validated DataFrame carries a ``failed_rules`` array. It is checkpointed once, so the
 checks run a single time, and then split: rows with no failed rule go to the typed
 table, the others (with their rule names) to ``<name>_quarantine``. Accepted plus
-rejected rows always equal the input rows.
+rejected rows always equal the input rows. Tables are written to new paths only; a
+path that already exists is an error rather than being replaced.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str
     return out_dir.rstrip("/") if out_dir else scratch_folder(spark, purpose)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str) -> str:
+    """Write a new table; an existing path is an error, so no earlier data is ever replaced."""
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
