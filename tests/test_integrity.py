@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from termdesk import jobs
 from termdesk.operators import constraints as K
 from termdesk.plans import loading, quality
 from termdesk.schema import SPECS
+from termdesk.sources import catalog
 from tests.rows import bank, table
 
 
@@ -185,8 +188,6 @@ def test_hire_date_loaded_as_midnight_or_default(spark):
 
 
 def test_quantity_rule_recorded_only_when_added(spark, data_root, tmp_path):
-    from termdesk.sources import catalog
-
     rows = [{"warehouse_id": "W1", "terminal_part_no": "P1", "quantity": 0}]
     table(spark, "warehouse", rows).write.parquet(str(tmp_path / "warehouse.parquet"))
     assert jobs.add_quantity_constraint(spark, str(tmp_path), table="default.stock_rule_clean").first().added
@@ -194,3 +195,12 @@ def test_quantity_rule_recorded_only_when_added(spark, data_root, tmp_path):
     res = jobs.add_quantity_constraint(spark, f"{data_root}/odd", table="default.stock_rule_odd")
     assert res.first().added is False
     assert catalog.table_rules(spark, "default.stock_rule_odd") == {}
+
+
+def test_loader_never_replaces_existing_output(spark, data_root, tmp_path):
+    out = str(tmp_path)
+    jobs.load_bank(spark, f"{data_root}/odd", out_dir=out)
+    before = spark.read.parquet(f"{out}/bank").count()
+    with pytest.raises(AnalysisException):
+        jobs.load_bank(spark, f"{data_root}/odd", out_dir=out)
+    assert spark.read.parquet(f"{out}/bank").count() == before
