@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from termdesk.llm import tables
 from termdesk.llm.rules import measure
-from termdesk.llm.words import find_words, text_slices
+from termdesk.llm.words import equal_earlier, find_words, per_text, text_slices
 
 FOLDS = 4
 N_FEATURES = 100
@@ -45,7 +45,7 @@ def statistics(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             kinds = (sums[:, part.offsets[1:]] - sums[:, part.offsets[:-1]]).T
             words, chars = np.maximum(c["n_words"], 1), np.maximum(c["word_chars"], 1)
             found = find_words(part, lower=True)
-            pairs = np.unique(np.stack([found.text.astype(np.uint64), found.hash], 1), axis=0)[:, 0].astype(np.int64)
+            earlier, _ = equal_earlier(found.hash, found.text)
             rows.append(
                 np.column_stack(
                     [
@@ -54,7 +54,7 @@ def statistics(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
                         np.minimum(c["n_symbols"] / words, 3),
                         c["n_repeat_words"] / words,
                         np.log1p(c["n_dup_lines"]),
-                        np.bincount(pairs, minlength=len(part)) / words,
+                        per_text(~earlier, found.text, len(part)) / words,
                         np.minimum(kinds / chars[:, None], 3),
                     ]
                 )

@@ -24,7 +24,7 @@ from pyspark.sql.types import BinaryType, DoubleType, IntegerType, LongType, Str
 
 from termdesk.llm import tables
 from termdesk.llm.sequences import ChainModel, train, viterbi
-from termdesk.llm.words import TextSlice, find_lines, find_words, mixed, per_text, shingles, text_slices
+from termdesk.llm.words import TextSlice, equal_earlier, find_lines, find_words, per_text, shingles, text_slices
 
 MIN_WORDS = 10
 MAX_REPEAT_PCT = 20
@@ -60,15 +60,6 @@ def _count(mask: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return sums[end] - sums[start]
 
 
-def _equal_earlier(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each item: is it equal to an earlier one of its text; how often is it in the text?"""
-    keys = mixed(hashes + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    _, first, inverse, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-    earlier = np.ones(len(keys), bool)
-    earlier[first] = False
-    return earlier, counts[inverse]
-
-
 def measure(part: TextSlice) -> Measures:
     n, (start, end) = len(part), (part.offsets[:-1], part.offsets[1:])
     words, lines = find_words(part), find_lines(part)
@@ -77,10 +68,10 @@ def measure(part: TextSlice) -> Measures:
     full = n_line_words > 0
     line_start, line_end, line_text = lines.start[full], lines.end[full], lines.text[full]
     first_word, n_line_words = first_word[full], n_line_words[full]
-    repeated_line, _ = _equal_earlier(lines.hash[full], line_text)
+    repeated_line, _ = equal_earlier(lines.hash[full], line_text)
 
     windows, window_start = shingles(words)
-    _, times = _equal_earlier(windows, words.text[window_start])
+    _, times = equal_earlier(windows, words.text[window_start])
     twice = window_start[times > 1]
     cover = np.zeros(len(words.hash) + 1, np.int64)
     np.add.at(cover, twice, 1)

@@ -79,7 +79,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, block: int = 1 << 18) -> np.ndarray:
+def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, block: int = 1 << 18) -> np.ndarray:
     """Hash data[start:end] of ascending runs from running sums of weighted bytes."""
     out = np.zeros(len(start), np.uint64)
     first = 0
@@ -109,7 +109,7 @@ def _boundaries(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 def find_words(part: TextSlice, lower: bool = False) -> Words:
     """All words of a slice; with ``lower``, hashes ignore the case of A-Z."""
     start, end = _boundaries(~_BLANK[part.data], part.offsets)
-    hashes = _run_hashes(_LOWER[part.data] if lower else part.data, start, end)
+    hashes = run_hashes(_LOWER[part.data] if lower else part.data, start, end)
     text = np.searchsorted(part.offsets, start, "right") - 1
     return Words(start, end, hashes, text, np.searchsorted(start, part.offsets))
 
@@ -118,7 +118,7 @@ def find_lines(part: TextSlice) -> Words:
     """All non-empty newline-separated lines of a slice."""
     start, end = _boundaries(part.data != 0x0A, part.offsets)
     text = np.searchsorted(part.offsets, start, "right") - 1
-    return Words(start, end, _run_hashes(part.data, start, end), text, np.searchsorted(start, part.offsets))
+    return Words(start, end, run_hashes(part.data, start, end), text, np.searchsorted(start, part.offsets))
 
 
 def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -133,6 +133,15 @@ def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
     return mixed(out), first
 
 
+def equal_earlier(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item: is it equal to an earlier one of its text; how often is it in the text?"""
+    keys = mixed(hashes + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    _, first, inverse, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+    earlier = np.ones(len(keys), bool)
+    earlier[first] = False
+    return earlier, counts[inverse]
+
+
 def per_text(values: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     """Sum whole numbers by text."""
     return np.bincount(text, values, n).astype(np.int64)
