@@ -193,7 +193,11 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "place.*")
 
 
+def vocabulary_path(tokenizer_dir: str | None = None) -> str:
+    """The vocabulary file in a folder, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
 def pack_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents; the vocabulary file lies in ``tokenizer_dir``, by default $TOKENIZER_DIR."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return pack(tables.read(spark, folder, "documents"), path)
+    """Pack all documents of a folder."""
+    return pack(tables.read(spark, folder, "documents"), vocabulary_path(tokenizer_dir))
