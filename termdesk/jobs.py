@@ -20,7 +20,7 @@ from termdesk.session import checkpoint_root
 from termdesk.streaming import compliance as streaming_compliance
 from termdesk.streaming import intake as streaming_intake
 from termdesk.streaming import volume as streaming_volume
-from termdesk.sources.batches import commit_batches
+from termdesk.sources.batches import commit_batches, known_tickets, not_judged
 from termdesk.sources.sinks import commit_validated, output_folder, write_table
 from termdesk.sources.tables import read_table, table_path
 
@@ -398,17 +398,12 @@ def parse_intake_times(spark: SparkSession, folder: str) -> DataFrame:
     return intake.parse_intake_times(_t(spark, folder, "service_order_intake"))
 
 
-def _intake_decisions(spark: SparkSession, folder: str) -> DataFrame:
-    return intake.judge_batches(
-        _t(spark, folder, "service_order_intake"),
-        _t(spark, folder, "service_order"),
-        _t(spark, folder, "bank"),
-        _t(spark, folder, "terminal"),
-    )
+def _judge(spark: SparkSession, folder: str, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    return intake.judge_batches(rows, stored, _t(spark, folder, "bank"), _t(spark, folder, "terminal"))
 
 
 def intake_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return intake.batch_summary(_intake_decisions(spark, folder))
+    return intake.batch_summary(_judge(spark, folder, _t(spark, folder, "service_order_intake"), _t(spark, folder, "service_order")))
 
 
 def append_intake_batches(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -416,13 +411,16 @@ def append_intake_batches(spark: SparkSession, folder: str, out_dir: str | None
 
     Accepted tickets go to ``service_order_appended`` and refused rows with their
     reasons to ``service_order_intake_refused``, both partitioned by batch in a new
-    attempt folder; each batch is then recorded in ``intake_commits``. A rerun skips
-    committed batches and writes the others as a new attempt; readers
-    (``sources.batches.appended_tickets``) follow the log, so no ticket is appended twice.
+    attempt folder; each file's batches are then recorded in ``intake_commits``. A later run
+    judges only rows from files or batches not recorded yet, against the stored tickets and all
+    appended ones, and returns those rows. Readers (``sources.batches.appended_tickets``)
+    follow the log, so no ticket is appended twice.
     """
     out = output_folder(spark, out_dir, "intake")
     checkpoint_root(spark)
-    decisions = _intake_decisions(spark, folder).checkpoint()
+    rows = _t(spark, folder, "service_order_intake").select("*", F.col("_metadata.file_path").alias("source"))
+    stored = known_tickets(spark, _t(spark, folder, "service_order"), out)
+    decisions = _judge(spark, folder, not_judged(rows, out), stored).checkpoint()
     appended = commit_batches(decisions, out)
     return appended.select("batch_no", "received_at", "service_order_id", "reasons", "accepted")
 
@@ -459,6 +457,7 @@ def stream_intake_append(spark: SparkSession, folder: str, out_dir: str | None =
         out,
         ck,
         file_glob="service_order_intake.parquet",
+        complete=True,
     )
 
 

@@ -21,7 +21,7 @@ LOOP = "loop"
 OPEN = "open"
 
 
-def resolve_chains(nodes: DataFrame, node: str, parent: str, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Classify each node's chain and give its depth and top node.
 
     ``nodes`` holds unique ``node`` ids with a nullable ``parent``. Returns
@@ -53,9 +53,8 @@ def resolve_chains(nodes: DataFrame, node: str, parent: str, max_rounds: int = 6
         .checkpoint()
     )
 
-    for _ in range(max_rounds):
-        if state.where(F.col("status") == OPEN).limit(1).count() == 0:
-            break
+    # Ends by itself: distances double, and one above the number of nodes marks a loop.
+    while not state.where(F.col("status") == OPEN).isEmpty():
         target = state.select(
             F.col("id").alias("ptr"),
             F.col("ptr").alias("t_ptr"),

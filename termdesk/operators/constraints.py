@@ -138,7 +138,7 @@ def measured_length(spec: TableSpec, name: str) -> Column:
     col = spec.column(name)
     c = F.col(name)
     if isinstance(col.dtype, T.StringType):
-        return F.length(F.rtrim(c) if col.padded else c)
+        return F.length(F.rtrim(c) if col.is_id else c)
     return F.length(F.abs(c.cast("decimal(38,0)")).cast("string"))
 
 
@@ -182,19 +182,13 @@ def with_match_flag(
 ) -> DataFrame:
     """Add ``flag``: some ``parent`` row has the row's ``keys`` in ``parent_keys``.
 
-    A correlated EXISTS, planned as an existence join: every row keeps exactly one
-    output row whatever the parent's duplicates, and the parent needs no distinct.
-    The row's keys are first copied under names the parent cannot have, so the
-    correlation can only resolve against the outer rows.
+    A left join with the parent's distinct keys, so every row keeps exactly one output row.
+    Adaptive execution splits a key (or NULL) that many rows share in such a join.
     """
-    parent_keys = parent_keys or keys
-    outer = [f"_outer_key_{i}" for i in range(len(keys))]
-    inner = parent.select(*[F.col(pk).alias(f"_parent_key_{i}") for i, pk in enumerate(parent_keys)])
-    cond = F.lit(True)
-    for i, name in enumerate(outer):
-        cond = cond & (F.col(f"_parent_key_{i}") == F.col(name).outer())
-    tagged = df.select("*", *[F.col(k).alias(o) for k, o in zip(keys, outer)])
-    return tagged.withColumn(flag, inner.where(cond).exists()).drop(*outer)
+    names = [f"_parent_key_{i}" for i in range(len(keys))]
+    found = parent.select(*[F.col(pk).alias(n) for pk, n in zip(parent_keys or keys, names)]).distinct()
+    same = [F.col(k) == F.col(n) for k, n in zip(keys, names)]
+    return df.join(found, same, "left").withColumn(flag, F.col(names[0]).isNotNull()).drop(*names)
 
 
 def left_join_keyed(df: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

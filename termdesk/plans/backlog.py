@@ -55,7 +55,7 @@ def repeat_faults(
     The previous ticket is the closed one on the same terminal with the latest
     resolution at or before this ticket's creation, ties to the greatest id.
     """
-    tid = rtrim_id(F.col("terminal_id"))
+    tid = F.col("terminal_id")
     build = (
         so.where((F.col("service_order_status") == F.lit(STATUS_CLOSED)) & resolved().isNotNull() & tid.isNotNull())
         .select(tid.alias("terminal_id"), resolved().alias("time"), F.col("service_order_id").alias("id"))
@@ -98,12 +98,12 @@ GROUP BY ALL
 
 REPEAT_FAULTS_SQL = f"""
 WITH p AS (
-  SELECT service_order_id, rtrim(terminal_id) AS tid, service_order_resolution_time AS r FROM service_order
+  SELECT service_order_id, terminal_id AS tid, service_order_resolution_time AS r FROM service_order
   WHERE service_order_status = 'Closed' AND service_order_resolution_time IS NOT NULL
-    AND nullif(rtrim(terminal_id), '') IS NOT NULL
+    AND terminal_id IS NOT NULL
 ), t AS (
-  SELECT service_order_id, rtrim(terminal_id) AS tid, service_order_creation_time AS c FROM service_order
-  WHERE service_order_creation_time IS NOT NULL AND nullif(rtrim(terminal_id), '') IS NOT NULL
+  SELECT service_order_id, terminal_id AS tid, service_order_creation_time AS c FROM service_order
+  WHERE service_order_creation_time IS NOT NULL AND terminal_id IS NOT NULL
 ), m AS (
   SELECT t.service_order_id, t.tid, t.c, p.service_order_id AS pid, p.r,
          row_number() OVER (PARTITION BY t.service_order_id ORDER BY p.r DESC, p.service_order_id DESC) AS rn

@@ -23,6 +23,10 @@ class Column:
     # Blank-padded code: trailing blanks are padding and are removed before comparing.
     padded: bool = False
 
+    @property
+    def is_id(self) -> bool:
+        return self.name.endswith("_id")
+
 
 @dataclass(frozen=True)
 class Reference:

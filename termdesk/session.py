@@ -2,8 +2,8 @@
 
 Scratch folders (checkpoints, streaming state, job outputs written when the caller
 names no location) live under the shared folder the cluster names in
-``spark.checkpoint.dir``. Only when the session has none, as in a local test run, is a
-fresh temporary folder created and registered.
+``spark.checkpoint.dir``. Only a local session may have none:
+it gets a fresh temporary folder, while on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -43,8 +43,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="termdesk-checkpoints-"))
+    else:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return sc.getCheckpointDir()
 
 

@@ -1,9 +1,10 @@
 """Batch-by-batch appends with a commit log, safe to rerun after a stop.
 
-Every attempt writes into a new folder of its own, and a batch counts as appended
-only once a row naming that folder is in the append-only commit log. A rerun skips
-committed batches and writes the others again into a new folder; a partial attempt
-that never reached the log is simply never read. Nothing is overwritten or deleted.
+Every row has a ``source``: the file or trigger that brought it. The append-only commit
+log says which batches of which sources have been judged and in which folder their rows
+are, so each arrived row is appended or refused exactly once, also when a batch arrives
+in several files or late. Every attempt writes into a new folder; one that never reached
+the log is never read. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from termdesk.plans.intake import TICKET_COLUMNS
 APPENDED = "service_order_appended"
 REFUSED = "service_order_intake_refused"
 COMMITS = "intake_commits"
+FILES_PER_BATCH = 8
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -29,17 +31,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def commit_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(batch_no, attempt) of every committed batch; the first commit of a batch wins."""
+    """(source, batch_no, attempt) of every batch judged; the first commit of a source's batch wins."""
     path = os.path.join(out_dir, COMMITS)
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "batch_no bigint, attempt string")
+        return spark.createDataFrame([], "source string, batch_no bigint, attempt string")
     log = spark.read.parquet(path)
-    first = log.groupBy("batch_no").agg(F.min_by("attempt", "committed_at").alias("attempt"))
-    return first
+    return log.groupBy("source", "batch_no").agg(F.min_by("attempt", "committed_at").alias("attempt"))
 
 
-def committed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    return commit_log(spark, out_dir).select("batch_no")
+def not_judged(rows: DataFrame, out_dir: str) -> DataFrame:
+    """The intake rows whose source and batch are not in the commit log."""
+    log = commit_log(rows.sparkSession, out_dir).select("source", F.col("batch_no").alias("_batch"))
+    same = (rows["source"] == log["source"]) & rows["batch_no"].eqNullSafe(log["_batch"])
+    return rows.join(log, same, "left_anti")
 
 
 def _committed_rows(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
@@ -49,7 +53,7 @@ def _committed_rows(spark: SparkSession, out_dir: str, name: str, schema: str) -
     rows = spark.read.schema(f"{schema}, attempt string").option("basePath", root).parquet(
         os.path.join(root, "attempt=*")
     )
-    return rows.join(commit_log(spark, out_dir), ["batch_no", "attempt"], "left_semi").drop("attempt")
+    return rows.join(commit_log(spark, out_dir).select("attempt").distinct(), "attempt", "left_semi").drop("attempt")
 
 
 TICKET_SCHEMA = (
@@ -64,6 +68,11 @@ def appended_tickets(spark: SparkSession, out_dir: str) -> DataFrame:
     return _committed_rows(spark, out_dir, APPENDED, TICKET_SCHEMA)
 
 
+def known_tickets(spark: SparkSession, stored: DataFrame, out_dir: str) -> DataFrame:
+    """Ids of the stored tickets and of all appended ones."""
+    return stored.select("service_order_id").unionByName(appended_tickets(spark, out_dir).select("service_order_id"))
+
+
 def refused_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Refused intake rows of every committed batch, with their reasons."""
     schema = TICKET_SCHEMA.replace("batch_no bigint", "received_at timestamp_ntz, reasons array<string>, batch_no bigint")
@@ -71,10 +80,13 @@ def refused_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def commit_batches(decisions: DataFrame, out_dir: str) -> DataFrame:
-    """Append the accepted tickets of every uncommitted batch, then record the batches."""
-    spark = decisions.sparkSession
+    """Append the accepted tickets, set the refused rows aside, then record what was judged.
+
+    ``decisions`` must be stored rows that the log does not hold yet (``not_judged``). They are
+    gathered by batch first, in up to ``FILES_PER_BATCH`` files each.
+    """
     attempt = uuid.uuid4().hex
-    pending = decisions.join(committed_batches(spark, out_dir), "batch_no", "left_anti")
+    pending = decisions.repartition("batch_no", F.pmod(F.xxhash64("service_order_id"), F.lit(FILES_PER_BATCH)))
     (
         pending.where(F.col("accepted"))
         .select(*TICKET_COLUMNS, "batch_no")
@@ -90,10 +102,11 @@ def commit_batches(decisions: DataFrame, out_dir: str) -> DataFrame:
         .parquet(os.path.join(out_dir, REFUSED, f"attempt={attempt}"))
     )
     (
-        pending.groupBy("batch_no")
+        decisions.groupBy("source", "batch_no")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("accepted")).alias("accepted_rows"))
         .withColumn("attempt", F.lit(attempt))
         .withColumn("committed_at", F.localtimestamp())
+        .coalesce(1)  # one file, so that the log gets all of an attempt or nothing
         .write.mode("append")
         .parquet(os.path.join(out_dir, COMMITS))
     )

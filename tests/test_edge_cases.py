@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from termdesk.functions import parsing
 from termdesk.functions import hours_text, parse_day_month_year, parse_twelve_hour_timestamp, timestamp_text
 from termdesk.plans import banks, causes, sla, staff, stock, summaries, volume
 from tests.rows import T, bank, table, ticket
@@ -272,3 +273,11 @@ def test_padded_department_view(spark):
     assert [(r.employee_id, r.last_name, r.hire_date) for r in rows] == [(1, "X  ", T(1999, 2, 1))]
     defaults = {r.employee_id: (r.hire_date, r.hire_date_defaulted) for r in staff.parse_hire_dates(e).collect()}
     assert defaults[2] == (T(2017, 2, 1), True) and defaults[3] == (T(2017, 2, 1), True)
+
+
+def test_text_after_the_layout_is_not_a_date(spark):
+    rows = [("01-DEC-16", "01-DEC-16 01.00.00.000000000 PM"), ("01-DEC-16\n", "01-DEC-16 01.00.00.000000000 PM\n")]
+    found = spark.createDataFrame(rows, "day string, time string").select(
+        parsing.parse_day_month_year(F.col("day")).isNull(), parsing.parse_twelve_hour_timestamp(F.col("time")).isNull()
+    )
+    assert [tuple(r) for r in found.collect()] == [(False, False), (True, True)]
