@@ -19,6 +19,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ class WordTokens:
     Holds for tokenizers that never join characters across white space.
     """
 
-    def __init__(self, path: str, most_words: int = 400_000):
+    def __init__(self, path: str, most_words: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
         self.most_words = most_words
@@ -54,14 +55,22 @@ class WordTokens:
         if len(self.known) > self.most_words:
             self.known.clear()
         new = list({w for ws in words for w in ws if w not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+        ids, begin = np.array(list(chain.from_iterable(found)), "<u4").tobytes(), 0
+        for word, own in zip(new, found):
+            end = begin + 4 * len(own)
+            self.known[word] = ids[begin:end]
+            begin = end
         return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
 
 
 @functools.cache
 def word_tokens(path: str) -> WordTokens:
-    """One tokenizer and its known words for all tasks of a Python process."""
+    """One tokenizer and its known words for all tasks of a Python process.
+
+    It runs in the task's own thread, as the other cores have tasks of their own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokens(path)
 
 
