@@ -9,8 +9,8 @@ meet as well: fewer than one in a thousand never does.)
 
 Buckets are not expanded into pairs. In the first round each class is compared with the bucket
 member of lowest id that looks most like it. Confirmed links join components, and later rounds
-compare, within buckets that still hold several components, every member with a few others, until a
-round joins nothing. In buckets of up to ``PIVOTS`` members that covers all pairs.
+compare, within buckets that still hold several components, every member with the next ``PIVOTS``
+others, until a round joins nothing. In buckets of up to ``PIVOTS`` members that covers all pairs.
 
 Words differ from each other regardless of the case of A-Z. A text with fewer than five words is one
 shingle; one without words, or a null, has none and is linked with nothing, its own row included.
@@ -19,11 +19,12 @@ Rows that share a ``doc_id`` should be resolved before.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
 
@@ -34,14 +35,18 @@ from termdesk.llm.words import SHINGLE_WORDS, TextSlice, equal_earlier, find_wor
 MIN_LIKENESS_PCT = 75
 CHUNKS, CHUNK_VALUES = 10, 6
 VALUES = CHUNKS * CHUNK_VALUES
-SKETCH_BITS = 128
+# A sketch holds four bits of each of 128 MinHash values, as one pair of 64-bit columns for each bit.
+SKETCH_VALUES, SKETCH_BITS = 128, 4
+SKETCH = [f"sketch_{bit}{half}" for bit in range(SKETCH_BITS) for half in "ab"]
 PIVOTS = 8
-# At a likeness of 0.75 one bit in eight differs; 36 of 128 lies over five deviations above that.
-MAX_SKETCH_DISTANCE = 36
+# At a likeness of 0.75, 30 of the 128 values differ on average; 54 lies five deviations above that.
+MAX_SKETCH_DISTANCE = 54
 
 SIGNATURE = StructType().add("n_shingles", LongType()).add("set_a", LongType()).add("set_b", LongType())
-SIGNATURE = SIGNATURE.add("bits_a", LongType()).add("bits_b", LongType()).add("values", BinaryType())
-_FACTORS = np.random.default_rng(5).integers(1, 2**63, SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+for _name in SKETCH:
+    SIGNATURE.add(_name, LongType())
+SIGNATURE.add("values", BinaryType())
+_FACTORS = np.random.default_rng(5).integers(1, 2**63, SKETCH_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -63,27 +68,27 @@ def shingle_sets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
 
 @F.arrow_udf(SIGNATURE)
 def signature(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Size and identity of each text's shingle set, 128 one-bit and 60 sixteen-bit MinHash values."""
+    """Size and identity of each text's shingle set, its sketch, and 60 MinHash values of 16 bits."""
     for batch in texts:
-        columns: list[list] = [[] for _ in range(6)]
+        columns: list[list] = [[] for _ in SIGNATURE]
         for part in text_slices(batch):
             hashes, text = shingle_sets(part)
             n = np.bincount(text, minlength=len(part))
             full = np.flatnonzero(n)
             begins = (np.cumsum(n) - n)[full]
-            low = np.zeros((len(part), SKETCH_BITS), np.uint64)
+            low = np.zeros((len(part), SKETCH_VALUES), np.uint64)
             sums = np.zeros((len(part), 2), np.uint64)
             if len(full):
                 for k, factor in enumerate(_FACTORS):
                     low[full, k] = np.minimum.reduceat(hashes * factor, begins)
                 for k in range(2):
                     sums[full, k] = np.add.reduceat(mixed(hashes + np.uint64(k + 1)), begins)
-            bits = np.packbits((low >> np.uint64(40)).astype(np.uint8) & 1, axis=1).view("<i8")
+            planes = [np.packbits((low >> np.uint64(40 + bit)).astype(np.uint8) & 1, axis=1).view("<i8") for bit in range(SKETCH_BITS)]
             values = (low[:, :VALUES] >> np.uint64(20)).astype("<u2")
-            for column, found in zip(columns, (n, *sums.view(np.int64).T, *bits.T)):
+            for column, found in zip(columns, (n, *sums.view(np.int64).T, *np.hstack(planes).T)):
                 column.append(pa.array(np.ascontiguousarray(found), pa.int64()))
-            columns[5].append(pa.array([v.tobytes() for v in values], pa.binary()))
-        kinds = [pa.int64()] * 5 + [pa.binary()]
+            columns[-1].append(pa.array([v.tobytes() for v in values], pa.binary()))
+        kinds = [pa.int64()] * (len(SIGNATURE) - 1) + [pa.binary()]
         yield pa.StructArray.from_arrays([pa.chunked_array(c, k).combine_chunks() for c, k in zip(columns, kinds)], SIGNATURE.names)
 
 
@@ -127,7 +132,8 @@ def _keyed_sets(texts: pa.Array) -> tuple[tuple[np.ndarray, np.ndarray], np.ndar
 
 def _could_link(a: str, b: str):
     """Do sizes and sketches leave room for the wanted likeness?"""
-    distance = F.bit_count(F.col(f"{a}.bits_a").bitwiseXOR(F.col(f"{b}.bits_a"))) + F.bit_count(F.col(f"{a}.bits_b").bitwiseXOR(F.col(f"{b}.bits_b")))
+    changed = [F.col(f"{a}.{bits}").bitwiseXOR(F.col(f"{b}.{bits}")) for bits in SKETCH]
+    distance = sum(F.bit_count(functools.reduce(Column.bitwiseOR, half)) for half in (changed[::2], changed[1::2]))
     sizes = F.least(f"{a}.n_shingles", f"{b}.n_shingles") * 100 >= F.greatest(f"{a}.n_shingles", f"{b}.n_shingles") * MIN_LIKENESS_PCT
     return (F.col(f"{a}.root") != F.col(f"{b}.root")) & sizes & (distance <= MAX_SKETCH_DISTANCE), distance
 
@@ -144,13 +150,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)``; a component is named by its least ``doc_id``."""
     signed = tables.stored(docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*"), "signatures")
     same = ["n_shingles", "set_a", "set_b"]
-    classes = signed.where("n_shingles > 0").groupBy(*same, "bits_a", "bits_b", "values").agg(F.min("doc_id").alias("rep"))
+    classes = signed.where("n_shingles > 0").groupBy(*same, *SKETCH, "values").agg(F.min("doc_id").alias("rep"))
     classes = tables.stored(classes, "classes")
 
     keys = classes.select("rep", F.explode(bucket_keys("values")).alias("key"))
     shared = keys.groupBy("key").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high").select("key")
     members = tables.stored(keys.join(shared, "key"), "buckets")
-    traits = classes.select("rep", "n_shingles", "bits_a", "bits_b")
+    traits = classes.select("rep", "n_shingles", *SKETCH)
     links, roots, turn = None, None, 0
     while True:
         here = members.join(traits, "rep")
@@ -158,8 +164,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         if turn:
             open_keys = here.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
             here = tables.stored(here.join(open_keys, "key"), "open-buckets")
-        order = Window.partitionBy("key").orderBy(F.xxhash64("rep", F.lit(turn)) if turn else F.col("rep"))
-        pivots = here.withColumn("place", F.row_number().over(order)).where(F.col("place") <= (PIVOTS if turn else 1)).drop("place")
+        order = Window.partitionBy("key").orderBy(F.xxhash64("rep") if turn else F.col("rep"))
+        turn_places = F.col("place").between(PIVOTS * (turn - 1) + 1, PIVOTS * turn) if turn else F.col("place") == 1
+        pivots = here.withColumn("place", F.row_number().over(order)).where(turn_places).drop("place")
         possible, distance = _could_link("x", "y")
         met = here.alias("x").join(pivots.alias("y"), (F.col("x.key") == F.col("y.key")) & possible)
         if turn:
