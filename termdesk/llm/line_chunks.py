@@ -96,13 +96,12 @@ def _clean(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([pa.array(cleaned, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Chunks in more than one document, by hash, with the lowest ``doc_id`` that has them.
+def repeated_chunks(rows: DataFrame) -> DataFrame:
+    """Of chunks ``(doc_id, hash, body)``, those in more than one document, by hash, with the lowest ``doc_id`` that has them.
 
     Grouping by hash and bytes compares the chunks themselves. Should different chunks ever share
     a hash, all of them stay.
     """
-    rows = docs.select("doc_id", F.explode(chunks("text")).alias("chunk")).select("doc_id", "chunk.*")
     by_bytes = rows.groupBy("hash", "body").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     by_hash = by_bytes.groupBy("hash").agg(F.count("*").alias("bodies"), F.min("low").alias("keeper"), F.max("high").alias("high"))
     return by_hash.where("bodies = 1 and keeper < high").select("hash", "keeper")
@@ -110,9 +109,11 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_chunks(docs: DataFrame, removed: str = "chunks_removed") -> DataFrame:
     """All rows and columns of ``docs`` with the cleaned ``text`` and the number of chunks it lost."""
-    held = docs.select("doc_id", F.explode(chunks("text").getField("hash")).alias("hash"))
+    rows = docs.select("doc_id", F.explode(chunks("text")).alias("chunk")).select("doc_id", "chunk.*")
+    rows = tables.stored(rows, "chunks")  # texts are cut once for both uses
     drops = (
-        held.join(repeated_chunks(docs), "hash")
+        rows.select("doc_id", "hash")
+        .join(repeated_chunks(rows), "hash")
         .where("doc_id <> keeper")
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.collect_set("hash").alias("_drops"))
