@@ -1,68 +1,76 @@
-"""Remove passages that repeat across documents, in chunks of lines.
+"""Remove passages of 50 words or more that repeat across documents.
 
-A text is cut into chunks after lines chosen by their content: a rolling hash over the last two
-lines decides, so the same passage is cut alike wherever it stands, and text inserted before it
-moves no cut beyond its first line. A line of 50 words or more is a chunk of its own. Chunks of
-one short line are never removed.
+A passage is a run of whole lines. A line goes if it lies in a passage that a document with a lower
+``doc_id`` has too, or that its own text has further up, wherever the passage begins and ends.
 
-Chunks are grouped by their bytes. Of a chunk found in several documents the copy in the lowest
-``doc_id`` stays, and of copies within one text the first. Null texts stay null; rows that share a
+Passages are found by their chunks. From each line on, and back from each line, the fewest lines
+that hold 50 words together are a chunk. The chunks inside a passage cover all its lines, and their
+bounds depend on nothing outside it, so every copy of the passage has the same ones.
+
+Chunks are equal if their bytes are, which is told by a cryptographic digest. Each removed line
+stays in a lower document, or further up in its text. Null texts stay null; rows that share a
 ``doc_id`` count as one document; a null ``doc_id`` never loses a chunk to another document.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
 
 from termdesk.llm import tables
-from termdesk.llm.words import TextSlice, Words, find_lines, find_words, mixed, run_hashes, text_slices
+from termdesk.llm.words import TextSlice, count_line_words, text_slices
 
-LONG_LINE_WORDS = 50
-# A chunk ends after one line in this many, on average.
-LINES_PER_CHUNK = 2
+PASSAGE_WORDS = 50
 
-CHUNKS = ArrayType(StructType().add("hash", LongType()).add("body", StringType()))
 CLEANED = StructType().add("text", StringType()).add("removed", IntegerType())
 
 
-def find_chunks(part: TextSlice) -> Words:
-    """Byte range and hash of every chunk that may be removed: several lines, or a long one."""
-    lines, words = find_lines(part), find_words(part)
+def find_chunks(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last byte of every chunk, in ascending order, and where each text's chunks begin."""
+    lines = count_line_words(part)
     n = len(lines.start)
-    n_words = np.searchsorted(words.start, lines.end) - np.searchsorted(words.start, lines.start)
-    long = n_words >= LONG_LINE_WORDS
-    same_text = np.zeros(n, bool)
-    same_text[1:] = lines.text[1:] == lines.text[:-1]
-    before = np.where(same_text, np.roll(lines.hash, 1), 0).astype(np.uint64)
-    ends_after = long | (mixed(before * np.uint64(3) + lines.hash) % np.uint64(LINES_PER_CHUNK) == 0)
-    begins = ~same_text | long
-    begins[1:] |= ends_after[:-1]
-    first = np.flatnonzero(begins)
-    last = np.append(first[1:], n)[: len(first)] - 1
-    removable = (last > first) | long[first]
-    first, last = first[removable], last[removable]
-    start, end, text = lines.start[first], lines.end[last], lines.text[first]
-    return Words(start, end, run_hashes(part.data, start, end), text, np.searchsorted(text, np.arange(len(part) + 1)))
-
-
-@F.arrow_udf(CHUNKS)
+    line = np.arange(n)
+    onward = np.searchsorted(lines.words_through, lines.words_before + PASSAGE_WORDS)
+    back = np.searchsorted(lines.words_before, lines.words_through - PASSAGE_WORDS, "right") - 1
+    first, last = np.concatenate([line, back]), np.concatenate([onward, line])
+    inside = np.flatnonzero((first >= 0) & (last < n))
+    inside = inside[lines.text[first[inside]] == lines.text[last[inside]]]
+    first, last = np.divmod(np.unique(first[inside] * n + last[inside]), max(n, 1))
+    return lines.start[first], lines.end[last], np.searchsorted(lines.text[first], np.arange(len(part) + 1))
+
+
+def _digests(part: TextSlice, start: np.ndarray, end: np.ndarray) -> list[bytes]:
+    data = memoryview(part.data.tobytes())
+    return [hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in zip(start.tolist(), end.tolist())]
+
+
+@F.arrow_udf(ArrayType(BinaryType()))
 def chunks(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The removable chunks of each text."""
+    """The digests of each text's chunks."""
     for batch in texts:
-        hashes, bodies, sizes = [], [], [0]
+        digests, sizes = [], [0]
         for part in text_slices(batch):
-            found, data = find_chunks(part), part.data.tobytes()
-            hashes.append(found.hash.view(np.int64))
-            bodies += [data[a:b] for a, b in zip(found.start.tolist(), found.end.tolist())]
-            sizes += np.diff(found.offsets).tolist()
-        items = [pa.array(np.concatenate([np.zeros(0, np.int64), *hashes])), pa.array(bodies, pa.binary()).cast(pa.string())]
-        yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.StructArray.from_arrays(items, ["hash", "body"]))
+            start, end, offsets = find_chunks(part)
+            digests += _digests(part, start, end)
+            sizes += np.diff(offsets).tolist()
+        yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(digests, pa.binary()))
+
+
+def _repeats(chunks: list[tuple[bytes, int, int]], gone: set[bytes]) -> list[tuple[int, int]]:
+    """Byte ranges of the chunks that are listed or stand further up, joined where they touch."""
+    first_end, ranges = {}, []
+    for digest, a, b in chunks:
+        if digest in gone or first_end.setdefault(digest, b) <= a:
+            if ranges and a <= ranges[-1][1] + 1:
+                a = ranges.pop()[0]
+            ranges.append((a, b))
+    return ranges
 
 
 def _without(data: bytes, ranges: list[tuple[int, int]]) -> str:
@@ -77,46 +85,34 @@ def _without(data: bytes, ranges: list[tuple[int, int]]) -> str:
 
 @F.arrow_udf(CLEANED)
 def _clean(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Each text without the chunks whose hashes are listed, and without its own repeats."""
+    """Each text without the chunks whose digests are listed, and without its own repeats."""
     for texts, drops in batches:
         cleaned, removed, row = [], [], 0
         for part in text_slices(texts):
-            found, data = find_chunks(part), part.data.tobytes()
-            spans = list(zip(found.hash.view(np.int64).tolist(), found.start.tolist(), found.end.tolist()))
+            start, end, offsets = find_chunks(part)
+            found, data = list(zip(_digests(part, start, end), start.tolist(), end.tolist())), part.data.tobytes()
             for i in range(len(part)):
                 a, b = int(part.offsets[i]), int(part.offsets[i + 1])
-                gone, seen, ranges = set(drops[row].as_py() or ()), {}, []
-                for h, s, e in spans[found.offsets[i] : found.offsets[i + 1]]:
-                    if h in gone or seen.setdefault(h, data[s:e]) == data[s:e] and (h, "once") in seen:
-                        ranges.append((s - a, e - a))
-                    seen[h, "once"] = True
-                cleaned.append(_without(data[a:b], ranges) if ranges else texts[row].as_py())
+                ranges = _repeats(found[offsets[i] : offsets[i + 1]], set(drops[row].as_py() or ()))
+                cleaned.append(_without(data[a:b], [(s - a, e - a) for s, e in ranges]) if ranges else texts[row].as_py())
                 removed.append(len(ranges))
                 row += 1
         yield pa.StructArray.from_arrays([pa.array(cleaned, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
 
 
 def repeated_chunks(rows: DataFrame) -> DataFrame:
-    """Of chunks ``(doc_id, hash, body)``, those in more than one document, by hash, with the lowest ``doc_id`` that has them.
-
-    Grouping by hash and bytes compares the chunks themselves. Should different chunks ever share
-    a hash, all of them stay.
-    """
-    by_bytes = rows.groupBy("hash", "body").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    by_hash = by_bytes.groupBy("hash").agg(F.count("*").alias("bodies"), F.min("low").alias("keeper"), F.max("high").alias("high"))
-    return by_hash.where("bodies = 1 and keeper < high").select("hash", "keeper")
+    """Of chunks ``(doc_id, chunk)``, those in more than one document, with the lowest ``doc_id`` that has them."""
+    return rows.groupBy("chunk").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("high")).where("keeper < high").select("chunk", "keeper")
 
 
 def remove_repeated_chunks(docs: DataFrame, removed: str = "chunks_removed") -> DataFrame:
-    """All rows and columns of ``docs`` with the cleaned ``text`` and the number of chunks it lost."""
-    rows = docs.select("doc_id", F.explode(chunks("text")).alias("chunk")).select("doc_id", "chunk.*")
-    rows = tables.stored(rows, "chunks")  # texts are cut once for both uses
+    """All rows and columns of ``docs`` with the cleaned ``text`` and the number of places where lines went."""
+    rows = tables.stored(docs.select("doc_id", F.explode(chunks("text")).alias("chunk")), "chunks")
     drops = (
-        rows.select("doc_id", "hash")
-        .join(repeated_chunks(rows), "hash")
+        rows.join(repeated_chunks(rows), "chunk")
         .where("doc_id <> keeper")
         .groupBy(F.col("doc_id").alias("_doc"))
-        .agg(F.collect_set("hash").alias("_drops"))
+        .agg(F.collect_set("chunk").alias("_drops"))
     )
     found = docs.join(drops, docs["doc_id"] == drops["_doc"], "left").withColumn("_cleaned", _clean("text", "_drops"))
     columns = [F.col("_cleaned.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != removed]
@@ -124,6 +120,6 @@ def remove_repeated_chunks(docs: DataFrame, removed: str = "chunks_removed") ->
 
 
 def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's id, cleaned text and number of removed chunks."""
+    """Every document's id, cleaned text and number of places where lines were removed."""
     docs = tables.read(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_chunks(docs)

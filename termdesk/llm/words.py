@@ -49,6 +49,17 @@ class Words:
     offsets: np.ndarray
 
 
+@dataclass
+class Lines:
+    """Byte position and text number of every line, and the slice's words before it and up to its end."""
+
+    start: np.ndarray
+    end: np.ndarray
+    text: np.ndarray
+    words_before: np.ndarray
+    words_through: np.ndarray
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut an Arrow string array into slices of whole texts; null counts as an empty text."""
     texts = texts.fill_null("").cast(pa.large_string())
@@ -121,6 +132,14 @@ def find_lines(part: TextSlice) -> Words:
     return Words(start, end, run_hashes(part.data, start, end), text, np.searchsorted(start, part.offsets))
 
 
+def count_line_words(part: TextSlice) -> Lines:
+    """All non-empty newline-separated lines of a slice, with running word counts."""
+    start, end = _boundaries(part.data != 0x0A, part.offsets)
+    words, _ = _boundaries(~_BLANK[part.data], part.offsets)
+    text = np.searchsorted(part.offsets, start, "right") - 1
+    return Lines(start, end, text, np.searchsorted(words, start), np.searchsorted(words, end))
+
+
 def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first word of every run of ``size`` words inside one text."""
     n = len(words.hash) - size + 1
