@@ -7,10 +7,11 @@ each chunk is indexed under every choice of five of its six values, and all pair
 distance meet in a bucket. (At a likeness of 0.75, 15 places differ on average. Pairs beyond 19 mostly
 meet as well: fewer than one in a thousand never does.)
 
-Buckets are not expanded into pairs. In the first round each class is compared with the bucket
-member of lowest id that looks most like it. Confirmed links join components, and later rounds
-compare, within buckets that still hold several components, every member with the next ``PIVOTS``
-others, until a round joins nothing. In buckets of up to ``PIVOTS`` members that covers all pairs.
+First each class is compared with that one of its buckets' lowest members that looks most like it.
+Confirmed links join components. Then, in buckets that still hold several components, every member is
+compared with the first ``PIVOTS`` members, then with ``PIVOTS`` times as many more, and so on to the
+last one, so that no pair of different components is left out. Large groups join in the early rounds,
+which spares most of their pairs. Pairs that share several buckets are compared in one of them.
 
 Words differ from each other regardless of the case of A-Z. A text with fewer than five words is one
 shingle; one without words, or a null, has none and is linked with nothing, its own row included.
@@ -146,6 +147,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return tables.stored(pairs.join(left, "a").join(right, "b").where(alike("text_a", "text_b")).select("a", "b"), "links")
 
 
+def _still_open(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members, with their components' roots, of buckets that hold several components."""
+    here = members.join(roots, "rep", "left").withColumn("root", F.coalesce("root", "rep"))
+    several = here.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+    return here.join(several, "key")
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)``; a component is named by its least ``doc_id``."""
     signed = tables.stored(docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*"), "signatures")
@@ -154,32 +162,34 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = tables.stored(classes, "classes")
 
     keys = classes.select("rep", F.explode(bucket_keys("values")).alias("key"))
-    shared = keys.groupBy("key").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high").select("key")
+    shared = keys.groupBy("key").agg(F.min("rep").alias("least"), F.max("rep").alias("high")).where("least < high").select("key", "least")
     members = tables.stored(keys.join(shared, "key"), "buckets")
     traits = classes.select("rep", "n_shingles", *SKETCH)
-    links, roots, turn = None, None, 0
-    while True:
-        here = members.join(traits, "rep")
-        here = here.withColumn("root", F.col("rep")) if roots is None else here.join(roots, "rep", "left").withColumn("root", F.coalesce("root", "rep"))
-        if turn:
-            open_keys = here.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-            here = tables.stored(here.join(open_keys, "key"), "open-buckets")
-        order = Window.partitionBy("key").orderBy(F.xxhash64("rep") if turn else F.col("rep"))
-        turn_places = F.col("place").between(PIVOTS * (turn - 1) + 1, PIVOTS * turn) if turn else F.col("place") == 1
-        pivots = here.withColumn("place", F.row_number().over(order)).where(turn_places).drop("place")
-        possible, distance = _could_link("x", "y")
-        met = here.alias("x").join(pivots.alias("y"), (F.col("x.key") == F.col("y.key")) & possible)
-        if turn:
-            pairs = met.select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
-        else:
-            nearest = met.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"), distance.alias("distance"))
-            pairs = nearest.groupBy("a").agg(F.min_by("b", "distance").alias("b"))
-        found = _confirmed(pairs, docs)
-        if found.isEmpty() and turn:
-            break
-        links = found if links is None else links.union(found)
-        roots = connected(links).withColumnRenamed("node", "rep")
-        turn += 1
+    possible, distance = _could_link("x", "y")
+
+    single = traits.withColumn("root", F.col("rep"))
+    met = members.where("rep <> least").select("rep", "least").distinct().alias("m")
+    met = met.join(single.alias("x"), F.col("m.rep") == F.col("x.rep")).join(single.alias("y"), (F.col("m.least") == F.col("y.rep")) & possible)
+    nearest = met.groupBy(F.col("x.rep").alias("a")).agg(F.min_by("y.rep", distance).alias("b"))
+    links = _confirmed(nearest, docs)
+    roots = connected(links).withColumnRenamed("node", "rep")
+
+    rest = _still_open(members.select("rep", "key"), roots)
+    own_keys = rest.groupBy("rep").agg(F.collect_list("key").alias("keys"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("rep"), "rep"))
+    rest = tables.stored(rest.join(own_keys, "rep").join(traits, "rep").withColumn("place", place), "open-buckets")
+    first_shared = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
+    covered, width = 0, PIVOTS
+    while not rest.where(F.col("place") > covered + 1).isEmpty():
+        pivots = rest.where(F.col("place").between(covered + 1, covered + width))
+        same_bucket = (F.col("x.key") == F.col("y.key")) & (F.col("x.place") > F.col("y.place"))
+        met = rest.alias("x").join(pivots.alias("y"), same_bucket & possible & first_shared)
+        found = _confirmed(met.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")), docs)
+        if not found.isEmpty():
+            links = links.union(found)
+            roots = connected(links).withColumnRenamed("node", "rep")
+            rest = tables.stored(_still_open(rest.drop("root"), roots), "open-buckets")
+        covered, width = covered + width, width * PIVOTS
 
     named = classes.select(*same, "rep").join(roots, "rep", "left").select(*same, F.coalesce("root", "rep").alias("component"))
     found = signed.select("doc_id", *same).join(named, same, "left")

@@ -3,6 +3,9 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from termdesk.llm import near_duplicates
 from termdesk.llm.near_duplicates import group_near_duplicates, keep_one_of_each
 from tests.llm.rows import DOCS, sentence, table
 
@@ -41,6 +44,16 @@ def test_groups_equal_comparing_all_pairs(spark):
     assert found == groups_by_all_pairs(rows)
 
 
+def test_large_bucket_is_compared_to_its_last_member(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "bucket_keys", lambda values: F.array(F.lit(1), F.lit(2)).cast("array<bigint>"))
+    rng = random.Random(6)
+    last = [r.id for r in spark.range(1, 300).orderBy(F.xxhash64("id").desc()).limit(2).collect()]
+    texts = {i: sentence(rng, 60, 10**6) for i in range(300)}
+    texts[last[1]] = texts[last[0]] + " end"
+    found = {r.doc_id: r.component_id for r in group_near_duplicates(table(spark, list(texts.items()))).collect()}
+    assert found == {i: min(last) if i in last else i for i in texts}
+
+
 def test_keeps_one_document_of_each_group_with_all_columns(spark):
     text = sentence(random.Random(2), 40)
     docs = table(spark, [(3, text, 1, "x"), (1, text, 2, "y"), (2, None, 3, "z")], f"{DOCS}, root int, kept string")
