@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 from tokenizers import Tokenizer
 
 from termdesk.llm import tables
@@ -35,7 +35,7 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
 VOCABULARY = "word_bpe_49k.json"
 
-PIECES = ArrayType(StructType().add("start", LongType()).add("length", LongType()).add("ids_crc32", LongType()))
+PIECES = ArrayType(StructType().add("start", LongType()).add("length", LongType()).add("ids", ArrayType(IntegerType())))
 PLACE = StructType().add("sequence_id", LongType()).add("offset", LongType())
 
 
@@ -75,25 +75,26 @@ def word_tokens(path: str) -> WordTokens:
 
 
 def pieces(text: Column, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, texts_at_once: int = 100) -> Column:
-    """The pieces of each text: start, length and CRC-32 of its ids."""
+    """The pieces of each text: start, length and token ids."""
 
     @F.arrow_udf(PIECES)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens, end = word_tokens(tokenizer_path), np.array([SEPARATOR], "<u4").tobytes()
         for batch in batches:
-            starts, lengths, sums, sizes = [], [], [], [0]
+            starts, lengths, packed, sizes = [], [], [], [0]
             for first in range(0, len(batch), texts_at_once):
                 texts = [t or "" for t in batch[first : first + texts_at_once].to_pylist()]
                 for ids in tokens.encode(texts):
                     ids += end
-                    for a in range(0, len(ids), 4 * capacity):
-                        own = ids[a : a + 4 * capacity]
-                        starts.append(a // 4)
-                        lengths.append(len(own) // 4)
-                        sums.append(zlib.crc32(own))
+                    n = len(ids) // 4
+                    packed.append(ids)
+                    starts += range(0, n, capacity)
+                    lengths += (min(capacity, n - a) for a in range(0, n, capacity))
                     sizes.append(len(starts))
-            fields = [pa.array(c, pa.int64()) for c in (starts, lengths, sums)]
-            yield pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "length", "ids_crc32"]))
+            ids = pa.array(np.frombuffer(b"".join(packed), "<i4"))
+            ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), ids)
+            fields = [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), ids]
+            yield pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "length", "ids"]))
 
     return cut(text)
 
@@ -185,7 +186,7 @@ def plan_packing(counts: np.ndarray) -> Plan:
 
 
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Place every piece of every document: its sequence and its offset there."""
+    """Every piece of every document with its token ids, its sequence and its offset there."""
     cut = docs.select("doc_id", F.posexplode(pieces(F.col("text"), tokenizer_path, capacity)).alias("piece", "p"))
     cut = tables.stored(with_parts(cut.select("doc_id", "piece", "p.*")), "pieces")
     counts = np.zeros(capacity + 1, np.int64)
@@ -199,7 +200,13 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS)
         return pa.StructArray.from_arrays([pa.array(c) for c in found], ["sequence_id", "offset"])
 
     placed = number_within(cut, "length", "number").withColumn("place", place("length", "number"))
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "place.*")
+    return placed.select("doc_id", "piece", "start", "length", "ids", "place.*")
+
+
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each list of ids as little-endian 32-bit numbers."""
+    return pa.array([zlib.crc32(np.asarray(own.values, "<i4")) for own in ids], pa.int64())
 
 
 def vocabulary_path(tokenizer_dir: str | None = None) -> str:
@@ -208,5 +215,6 @@ def vocabulary_path(tokenizer_dir: str | None = None) -> str:
 
 
 def pack_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents of a folder."""
-    return pack(tables.read(spark, folder, "documents"), vocabulary_path(tokenizer_dir))
+    """Pack all documents of a folder; each piece's ids are given by their CRC-32."""
+    packed = pack(tables.read(spark, folder, "documents"), vocabulary_path(tokenizer_dir))
+    return packed.select("doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from termdesk.llm.packing import pack, plan_packing, vocabulary_path
-from tests.llm.rows import sentence, table
+from termdesk.llm.packing import pack, pack_documents, plan_packing, vocabulary_path
+from tests.llm.rows import sentence, table, write
 
 
 def best_fit_decreasing(lengths, capacity=2048):
@@ -31,11 +31,11 @@ def test_pieces_rebuild_the_documents_and_fill_sequences_without_gaps(spark):
     tokenizer, sequences, by_doc = Tokenizer.from_file(vocabulary_path()), {}, {}
     for r in placed:
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
-        by_doc.setdefault(r.doc_id, set()).add((r.piece, r.start, r.length, r.ids_crc32))
+        by_doc.setdefault(r.doc_id, set()).add((r.piece, r.start, r.length, tuple(r.ids)))
     for doc_id, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         cut = [ids[a : a + 2048] for a in range(0, len(ids), 2048)]
-        assert by_doc[doc_id] == {(k, 2048 * k, len(c), zlib.crc32(np.array(c, "<u4").tobytes())) for k, c in enumerate(cut)}
+        assert by_doc[doc_id] == {(k, 2048 * k, len(c), tuple(c)) for k, c in enumerate(cut)}
     for members in sequences.values():
         end = 0
         for offset, length in sorted(members):
@@ -45,6 +45,13 @@ def test_pieces_rebuild_the_documents_and_fill_sequences_without_gaps(spark):
     assert len(sequences) <= best_fit_decreasing([r.length for r in placed])
 
 
+def test_folder_query_gives_the_checksum_of_each_pieces_ids(spark, tmp_path):
+    docs = table(spark, [(1, "some words"), (2, None), (3, "a " * 5000)])
+    write(docs, tmp_path, "documents")
+    sums = {(r.doc_id, r.piece): r.ids_crc32 for r in pack_documents(spark, str(tmp_path)).collect()}
+    assert sums == {(r.doc_id, r.piece): zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in pack(docs, vocabulary_path()).collect()}
+
+
 def test_exact_complements_waste_nothing():
     counts = np.zeros(101, np.int64)
     counts[[100, 60, 40, 50, 30, 20]] = [2, 3, 3, 4, 4, 2]  # 2 full, 3 of 60+40, 2 of 50+50, 2 of 30+30+20
