@@ -20,6 +20,8 @@ SLICE_BYTES = 2 << 20
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
+_TERM = np.ones(256, bool)
+_TERM[:128] = [chr(c).isalnum() for c in range(128)]
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -125,6 +127,13 @@ def find_words(part: TextSlice, lower: bool = False) -> Words:
     return Words(start, end, hashes, text, np.searchsorted(start, part.offsets))
 
 
+def find_terms(part: TextSlice) -> Words:
+    """All runs of ASCII letters, digits and non-ASCII characters; hashes ignore the case of A-Z."""
+    start, end = _boundaries(_TERM[part.data], part.offsets)
+    text = np.searchsorted(part.offsets, start, "right") - 1
+    return Words(start, end, run_hashes(_LOWER[part.data], start, end), text, np.searchsorted(start, part.offsets))
+
+
 def find_lines(part: TextSlice) -> Words:
     """All non-empty newline-separated lines of a slice."""
     start, end = _boundaries(part.data != 0x0A, part.offsets)
