@@ -9,19 +9,20 @@ under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termdesk.operators import constraints
-from termdesk.plans import backlog, banks, causes, forecast, intake, loading, model, quality, sla, staff, stock, summaries, volume
+from termdesk.plans import assignment_log, backlog, banks, causes, change, forecast, intake, loading, model, quality, sla, staff, stock, summaries, volume
 from termdesk.schema import DOMAIN_TABLES, QUANTITY_RULE
-from termdesk.sources import catalog
-from termdesk.session import checkpoint_root
+from termdesk.sources import catalog, deliveries
 from termdesk.streaming import compliance as streaming_compliance
 from termdesk.streaming import intake as streaming_intake
 from termdesk.streaming import volume as streaming_volume
-from termdesk.sources.batches import commit_batches, known_tickets, not_judged
-from termdesk.sources.sinks import commit_validated, output_folder, write_table
+from termdesk.sources.desk import Desk
+from termdesk.sources.sinks import output_folder, write_table
 from termdesk.sources.tables import read_table, table_path
 
 
@@ -292,9 +293,14 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.table_profile(_tables(spark, folder))
 
 
-def add_quantity_constraint(spark: SparkSession, folder: str, table: str = "default.warehouse") -> DataFrame:
-    """Try to attach quantity > -1 to the stored warehouse table; record it only if no row breaks it."""
-    stored = catalog.register_table(spark, table, table_path(folder, "warehouse"))
+def add_quantity_constraint(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Try to attach quantity > -1 to the stored warehouse table; record it only if no row breaks it.
+
+    The table's name in the catalog is by default made from its path.
+    """
+    path = table_path(folder, "warehouse")
+    table = table or f"default.warehouse_{zlib.crc32(path.encode()):08x}"
+    stored = catalog.register_table(spark, table, path)
     result = quality.add_quantity_constraint(stored)
     if result.select("added").first()["added"]:
         catalog.record_rule(spark, table, QUANTITY_RULE.name, QUANTITY_RULE.sql)
@@ -312,47 +318,38 @@ def terminal_bank_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 # Validated loading
 
 
-def _commit(
-    validated: DataFrame,
-    out: str,
-    name: str,
-    renames: dict[str, str] | None = None,
-    cluster_by: list[str] | None = None,
-) -> DataFrame:
-    accepted, _ = commit_validated(
-        validated, out, name, loading.typed(name, renames), loading.raw(name), cluster_by=cluster_by
-    )
-    return accepted
+def _load(spark: SparkSession, validated: DataFrame, out: str, name: str) -> DataFrame:
+    return deliveries.load(Desk(spark, out), name, validated)
 
 
 def load_bank(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out = output_folder(spark, out_dir, "load-bank")
-    return _commit(loading.validate_bank(_t(spark, folder, "bank")), out, "bank")
+    return _load(spark, loading.validate_bank(_t(spark, folder, "bank")), out, "bank")
 
 
 def load_department(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out = output_folder(spark, out_dir, "load-department")
-    return _commit(loading.validate_department(_t(spark, folder, "department")), out, "department")
+    return _load(spark, loading.validate_department(_t(spark, folder, "department")), out, "department")
 
 
 def load_employee(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out = output_folder(spark, out_dir, "load-employee")
     validated = loading.validate_employee(_t(spark, folder, "employee"), _t(spark, folder, "department"))
-    return _commit(validated, out, "employee")
+    return _load(spark, validated, out, "employee")
 
 
 def load_terminal(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out = output_folder(spark, out_dir, "load-terminal")
-    merchants = _commit(loading.validate_merchant(_t(spark, folder, "merchant")), out, "merchant")
+    merchants = _load(spark, loading.validate_merchant(_t(spark, folder, "merchant")), out, "merchant")
     validated = loading.validate_terminal(_t(spark, folder, "terminal"), _t(spark, folder, "bank"), merchants)
-    return _commit(validated, out, "terminal")
+    return _load(spark, validated, out, "terminal")
 
 
 def load_stock(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out = output_folder(spark, out_dir, "load-stock")
-    stock_rows = _commit(loading.validate_warehouse(_t(spark, folder, "warehouse")), out, "warehouse")
+    stock_rows = _load(spark, loading.validate_warehouse(_t(spark, folder, "warehouse")), out, "warehouse")
     validated = loading.validate_staging(_t(spark, folder, "staging_dep"), _t(spark, folder, "department"), stock_rows)
-    return _commit(validated, out, "staging_dep", {"mini_stock": "min_stock"})
+    return _load(spark, validated, out, "staging_dep")
 
 
 def load_service_order(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -360,8 +357,7 @@ def load_service_order(spark: SparkSession, folder: str, out_dir: str | None = N
     validated = loading.validate_service_order(
         _t(spark, folder, "service_order"), _t(spark, folder, "bank"), _t(spark, folder, "terminal")
     )
-    # Clustered by resolution time, so the period filters of the reports skip row groups.
-    return _commit(validated, out, "service_order", cluster_by=["service_order_resolution_time"])
+    return _load(spark, validated, out, "service_order")
 
 
 def load_assignment(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -372,7 +368,7 @@ def load_assignment(spark: SparkSession, folder: str, out_dir: str | None = None
         _t(spark, folder, "employee"),
         _t(spark, folder, "department"),
     )
-    return _commit(validated, out, "service_order_assignment")
+    return _load(spark, validated, out, "service_order_assignment")
 
 
 def department_view_insert_check(
@@ -384,7 +380,7 @@ def department_view_insert_check(
     """
     out = output_folder(spark, out_dir, "view-check")
     employee = _t(spark, folder, "employee")
-    accepted, refused = constraints.predicate_split(employee, f"rtrim(department_id) = '{dept}'")
+    accepted, refused = constraints.predicate_split(employee, F.rtrim("department_id") == dept)
     write_table(refused, f"{out}/employee_view_quarantine")
     return accepted.select("employee_id", F.lit(True).alias("accepted")).unionByName(
         refused.select("employee_id", F.lit(False).alias("accepted"))
@@ -407,22 +403,35 @@ def intake_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_intake_batches(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Judge the intake batches in order and append accepted rows to the ticket table.
-
-    Accepted tickets go to ``service_order_appended`` and refused rows with their
-    reasons to ``service_order_intake_refused``, both partitioned by batch in a new
-    attempt folder; each file's batches are then recorded in ``intake_commits``. A later run
-    judges only rows from files or batches not recorded yet, against the stored tickets and all
-    appended ones, and returns those rows. Readers (``sources.batches.appended_tickets``)
-    follow the log, so no ticket is appended twice.
+    """Judge the intake batches in order and append accepted tickets to the ticket table.
+
+    The tables are written to a desk in ``out_dir`` that stands on ``folder``, so reports read the appended
+    tickets there beside the stored ones. A later run judges only rows that are new; the decision on every row
+    judged so far is returned.
     """
-    out = output_folder(spark, out_dir, "intake")
-    checkpoint_root(spark)
-    rows = _t(spark, folder, "service_order_intake").select("*", F.col("_metadata.file_path").alias("source"))
-    stored = known_tickets(spark, _t(spark, folder, "service_order"), out)
-    decisions = _judge(spark, folder, not_judged(rows, out), stored).checkpoint()
-    appended = commit_batches(decisions, out)
-    return appended.select("batch_no", "received_at", "service_order_id", "reasons", "accepted")
+    desk = Desk(spark, output_folder(spark, out_dir, "intake"), base=folder)
+    deliveries.append_intake(desk, _t(spark, folder, "service_order_intake"))
+    return deliveries.intake_decisions(desk).select("batch_no", "received_at", "service_order_id", "reasons", "accepted")
+
+
+def close_tickets_from_intake(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Resolve stored tickets that a later intake row reports closed, and list all tickets.
+
+    The updated ticket table is written to a desk in ``out_dir`` that stands on ``folder``; reports on it see
+    the closed tickets. Running again there changes nothing.
+    """
+    desk = Desk(spark, output_folder(spark, out_dir, "close-tickets"), base=folder)
+    return deliveries.close_tickets(desk, _t(spark, folder, "service_order_intake")).select(
+        "service_order_id", "service_order_resolution_time", "flm_comments", "engineer_comments", "service_order_status", "updated"
+    )
+
+
+def refresh_service_desk(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load all nine tables, append the ticket intake, and report compliance from the written tables."""
+    desk = Desk(spark, output_folder(spark, out_dir, "service-desk"))
+    deliveries.load_all(desk, _tables(spark, folder))
+    deliveries.append_intake(desk, _t(spark, folder, "service_order_intake"))
+    return sla.sla_compliance_with_intake(desk.loaded("service_order"), desk.loaded("bank"))
 
 
 # Streaming
@@ -448,17 +457,8 @@ def stream_sla_compliance_daily(spark: SparkSession, folder: str, out_dir: str |
 
 def stream_intake_append(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out, ck = _stream_folders(spark, out_dir, "stream-intake")
-    return streaming_intake.run_intake_append(
-        spark,
-        folder,
-        _t(spark, folder, "service_order"),
-        _t(spark, folder, "bank"),
-        _t(spark, folder, "terminal"),
-        out,
-        ck,
-        file_glob="service_order_intake.parquet",
-        complete=True,
-    )
+    desk = Desk(spark, out, base=folder)
+    return streaming_intake.run_intake_append(desk, folder, ck, file_glob="service_order_intake.parquet", complete=True)
 
 
 # Models and forecasts
@@ -493,3 +493,32 @@ def compliance_by_assignee_count(spark: SparkSession, folder: str) -> DataFrame:
     return sla.compliance_by_assignee_count(
         _t(spark, folder, "service_order_assignment"), _t(spark, folder, "service_order"), _t(spark, folder, "bank")
     )
+
+# Who held which ticket
+
+
+def engineer_handover_chain(spark: SparkSession, folder: str) -> DataFrame:
+    return assignment_log.engineer_handover_chain(_t(spark, folder, "assignment_log"), _t(spark, folder, "service_order"))
+
+
+def engineer_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    return assignment_log.engineer_peak_load(_t(spark, folder, "assignment_log"), _t(spark, folder, "service_order"))
+
+
+def department_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return assignment_log.department_paths(_t(spark, folder, "assignment_log"), _t(spark, folder, "service_order"))
+
+
+# Did the process change help
+
+
+def process_change_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return change.process_change_effect(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+def compliance_change_day(spark: SparkSession, folder: str) -> DataFrame:
+    return change.compliance_change_day(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))
+
+
+def time_to_resolution_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return change.time_to_resolution_curve(_t(spark, folder, "service_order"), _t(spark, folder, "bank"))

@@ -127,9 +127,9 @@ def predicate_failures(df: DataFrame, predicate: str) -> DataFrame:
     return df.where(~F.coalesce(F.expr(predicate), F.lit(True)))
 
 
-def predicate_split(df: DataFrame, predicate: str) -> tuple[DataFrame, DataFrame]:
+def predicate_split(df: DataFrame, predicate: Column | str) -> tuple[DataFrame, DataFrame]:
     """Accepted and rejected rows of a checked view: NULL fails, the row would vanish."""
-    ok = F.coalesce(F.expr(predicate), F.lit(False))
+    ok = F.coalesce(F.expr(predicate) if isinstance(predicate, str) else predicate, F.lit(False))
     return df.where(ok), df.where(~ok)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termdesk.functions import (
@@ -148,11 +148,21 @@ def _closed_resolved(so: DataFrame, bank: DataFrame, *cols: str) -> DataFrame:
 
 def sla_compliance_by_period(so: DataFrame, bank: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Compliance per bank name and period in one pass over the tickets."""
+    return _by_period(so, bank, cutoff)
+
+
+def sla_compliance_with_intake(so: DataFrame, bank: DataFrame, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """The same over loaded tickets, with the number of calls that an intake batch brought."""
+    return _by_period(so, bank, cutoff, F.count("batch_no").alias("intake_calls"))
+
+
+def _by_period(so: DataFrame, bank: DataFrame, cutoff: dt.datetime, *further: Column) -> DataFrame:
     kept = _closed_resolved(so, bank, "bank_name", "sla_time").withColumn("period", period_label(resolved(), cutoff))
     return (
         kept.groupBy("bank_name", "period")
         .agg(
             F.count(F.lit(1)).alias("total_calls"),
+            *further,
             within_count(F.col("resolution_hours"), F.col("sla_time")).alias("calls_within_sla"),
         )
         .withColumn("compliance_pct", percent_of_total(F.col("calls_within_sla"), F.col("total_calls")))

@@ -214,6 +214,19 @@ SERVICE_ORDER_ASSIGNMENT = TableSpec(
     ),
 )
 
+# One row each time a ticket is given to somebody.
+ASSIGNMENT_LOG = TableSpec(
+    "assignment_log",
+    (
+        Column("log_id", L, True),
+        Column("service_order_id", S, True, 12, padded=True),
+        Column("employee_id", L, True, 10),
+        Column("department_id", S, True, 5, padded=True),
+        Column("assigned_at", TS),
+    ),
+    key=("log_id",),
+)
+
 # Raw ticket rows as received: all text, times in a twelve-hour layout.
 SERVICE_ORDER_INTAKE = TableSpec(
     "service_order_intake",
@@ -244,6 +257,7 @@ SPECS: dict[str, TableSpec] = {
         STAGING_DEP,
         SERVICE_ORDER,
         SERVICE_ORDER_ASSIGNMENT,
+        ASSIGNMENT_LOG,
         SERVICE_ORDER_INTAKE,
     )
 }

@@ -1,18 +1,10 @@
-"""Writing typed tables and their quarantines.
-
-A validated DataFrame carries a ``failed_rules`` array. It is checkpointed once, so the
-checks run a single time, and then split: rows with no failed rule go to the typed
-table, the others (with their rule names) to ``<name>_quarantine``. Accepted plus
-rejected rows always equal the input rows. Tables are written to new paths only; a
-path that already exists is an error rather than being replaced.
-"""
+"""Where jobs write: a folder the caller names, or a new one in the shared scratch space."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from termdesk.session import checkpoint_root, scratch_folder
+from termdesk.session import scratch_folder
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
@@ -23,31 +15,3 @@ def write_table(df: DataFrame, path: str) -> str:
     """Write a new table; an existing path is an error, so no earlier data is ever replaced."""
     df.write.mode("errorifexists").parquet(path)
     return path
-
-
-def commit_validated(
-    validated: DataFrame,
-    out_dir: str,
-    name: str,
-    typed_columns: list,
-    quarantine_columns: list,
-    cluster_by: list[str] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Write accepted rows as the typed table and rejected rows to the quarantine.
-
-    ``cluster_by`` sorts rows within each output file (no shuffle), so Parquet
-    row-group statistics on those columns let later filters skip data. Returns both
-    tables as read back from their files.
-    """
-    spark = validated.sparkSession
-    checkpoint_root(spark)
-    done = validated.checkpoint()
-    ok = F.size("failed_rules") == 0
-    typed = done.where(ok).select(*typed_columns)
-    if cluster_by:
-        typed = typed.sortWithinPartitions(*cluster_by)
-    typed_path = write_table(typed, f"{out_dir}/{name}")
-    quarantine_path = write_table(
-        done.where(~ok).select(*quarantine_columns, "failed_rules"), f"{out_dir}/{name}_quarantine"
-    )
-    return spark.read.parquet(typed_path), spark.read.parquet(quarantine_path)

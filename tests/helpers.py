@@ -20,6 +20,7 @@ TABLES = (
     "service_order",
     "service_order_assignment",
     "service_order_intake",
+    "assignment_log",
 )
 
 
@@ -36,7 +37,7 @@ def norm(v):
     if isinstance(v, decimal.Decimal):
         return round(float(v), 2)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 2)
+        return None if math.isnan(v) else round(v, 6)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):

@@ -23,6 +23,8 @@ MODULES = (
     "termdesk.plans.quality",
     "termdesk.plans.loading",
     "termdesk.plans.intake",
+    "termdesk.plans.assignment_log",
+    "termdesk.plans.change",
     "termdesk.streaming.volume",
     "termdesk.streaming.compliance",
 )
