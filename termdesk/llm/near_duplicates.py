@@ -11,7 +11,9 @@ First each class is compared with that one of its buckets' lowest members that l
 Confirmed links join components. Then, in buckets that still hold several components, every member is
 compared with the first ``PIVOTS`` members, then with ``PIVOTS`` times as many more, and so on to the
 last one, so that no pair of different components is left out. Large groups join in the early rounds,
-which spares most of their pairs. Pairs that share several buckets are compared in one of them.
+which spares most of their pairs. Pairs that share several buckets are compared in one of them. The
+members that are left by then get a second, longer sketch, and only pairs that it finds close are
+compared by their texts: in a large group of loose copies nearly all pairs are settled by sketches.
 
 Words differ from each other regardless of the case of A-Z. A text with fewer than five words is one
 shingle; one without words, or a null, has none and is linked with nothing, its own row included.
@@ -25,12 +27,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructType
 
 from termdesk.llm import tables
 from termdesk.llm.components import connected
+from termdesk.llm.numbering import number_within, with_parts
 from termdesk.llm.words import SHINGLE_WORDS, TextSlice, equal_earlier, find_words, mixed, per_text, shingles, text_slices
 
 MIN_LIKENESS_PCT = 75
@@ -39,6 +42,11 @@ VALUES = CHUNKS * CHUNK_VALUES
 # A sketch holds four bits of each of 128 MinHash values, as one pair of 64-bit columns for each bit.
 SKETCH_VALUES, SKETCH_BITS = 128, 4
 SKETCH = [f"sketch_{bit}{half}" for bit in range(SKETCH_BITS) for half in "ab"]
+# Documents in contested buckets also get a long sketch: two bits of each of 1,024 MinHash values.
+LONG_VALUES, LONG_BITS = 1024, 2
+LONG_WORDS = LONG_VALUES // 64
+# At a likeness of 0.75, 192 of those differ on average; 254 lies five deviations above that.
+MAX_LONG_DISTANCE = 254
 PIVOTS = 8
 # At a likeness of 0.75, 30 of the 128 values differ on average; 54 lies five deviations above that.
 MAX_SKETCH_DISTANCE = 54
@@ -48,6 +56,7 @@ for _name in SKETCH:
     SIGNATURE.add(_name, LongType())
 SIGNATURE.add("values", BinaryType())
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, SKETCH_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_LONG_FACTORS = np.random.default_rng(11).integers(1, 2**63, LONG_VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +76,21 @@ def shingle_sets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return hashes[~earlier], text[~earlier]
 
 
+def least_hashes(hashes: np.ndarray, n: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """MinHash values, one column for each factor, of texts that have ``n`` of the ``hashes`` each; 0 without any."""
+    low, full = np.zeros((len(n), len(factors)), np.uint64), np.flatnonzero(n)
+    if len(full):
+        begins = (np.cumsum(n) - n)[full]
+        for k, factor in enumerate(factors):
+            low[full, k] = np.minimum.reduceat(hashes * factor, begins)
+    return low
+
+
+def bit_planes(low: np.ndarray, bits: int) -> list[np.ndarray]:
+    """The first bits of each value: one table of 64-bit words for each bit."""
+    return [np.packbits((low >> np.uint64(40 + bit)).astype(np.uint8) & 1, axis=1).view("<i8") for bit in range(bits)]
+
+
 @F.arrow_udf(SIGNATURE)
 def signature(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Size and identity of each text's shingle set, its sketch, and 60 MinHash values of 16 bits."""
@@ -76,15 +100,12 @@ def signature(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             hashes, text = shingle_sets(part)
             n = np.bincount(text, minlength=len(part))
             full = np.flatnonzero(n)
-            begins = (np.cumsum(n) - n)[full]
-            low = np.zeros((len(part), SKETCH_VALUES), np.uint64)
+            low = least_hashes(hashes, n, _FACTORS)
             sums = np.zeros((len(part), 2), np.uint64)
             if len(full):
-                for k, factor in enumerate(_FACTORS):
-                    low[full, k] = np.minimum.reduceat(hashes * factor, begins)
                 for k in range(2):
-                    sums[full, k] = np.add.reduceat(mixed(hashes + np.uint64(k + 1)), begins)
-            planes = [np.packbits((low >> np.uint64(40 + bit)).astype(np.uint8) & 1, axis=1).view("<i8") for bit in range(SKETCH_BITS)]
+                    sums[full, k] = np.add.reduceat(mixed(hashes + np.uint64(k + 1)), (np.cumsum(n) - n)[full])
+            planes = bit_planes(low, SKETCH_BITS)
             values = (low[:, :VALUES] >> np.uint64(20)).astype("<u2")
             for column, found in zip(columns, (n, *sums.view(np.int64).T, *np.hstack(planes).T)):
                 column.append(pa.array(np.ascontiguousarray(found), pa.int64()))
@@ -93,6 +114,18 @@ def signature(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([pa.chunked_array(c, k).combine_chunks() for c, k in zip(columns, kinds)], SIGNATURE.names)
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def long_sketch(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The words of each text's long sketch, bit after bit."""
+    for batch in texts:
+        words = [np.zeros((0, LONG_BITS * LONG_WORDS), np.int64)]
+        for part in text_slices(batch):
+            hashes, text = shingle_sets(part)
+            words.append(np.hstack(bit_planes(least_hashes(hashes, np.bincount(text, minlength=len(part)), _LONG_FACTORS), LONG_BITS)))
+        flat = np.concatenate(words)
+        yield pa.ListArray.from_arrays(np.arange(len(flat) + 1, dtype=np.int32) * flat.shape[1], pa.array(flat.ravel()))
+
+
 @F.arrow_udf(ArrayType(LongType()))
 def bucket_keys(values: pa.Array) -> pa.Array:
     """One key for every chunk of a signature and every place in it that may differ."""
@@ -139,6 +172,12 @@ def _could_link(a: str, b: str):
     return (F.col(f"{a}.root") != F.col(f"{b}.root")) & sizes & (distance <= MAX_SKETCH_DISTANCE), distance
 
 
+def _long_distance(a: str, b: str) -> Column:
+    """In how many places do two long sketches differ?"""
+    changed = [F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i))) for i in range(LONG_BITS * LONG_WORDS)]
+    return sum(F.bit_count(functools.reduce(Column.bitwiseOR, changed[word::LONG_WORDS])) for word in range(LONG_WORDS))
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those pairs ``(a, b)`` whose documents are alike on their full sets."""
     texts = docs.select("doc_id", "text")
@@ -176,14 +215,17 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
     rest = _still_open(members.select("rep", "key"), roots)
     own_keys = rest.groupBy("rep").agg(F.collect_list("key").alias("keys"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("rep"), "rep"))
-    rest = tables.stored(rest.join(own_keys, "rep").join(traits, "rep").withColumn("place", place), "open-buckets")
+    texts = docs.select(F.col("doc_id").alias("rep"), "text")
+    sketched = texts.join(own_keys, "rep").select("rep", "keys", long_sketch("text").alias("sketch"))
+    rest = tables.stored(with_parts(rest.join(tables.stored(sketched, "long-sketches"), "rep").join(traits, "rep")), "open-buckets")
+    rest = tables.stored(number_within(rest, "key", "place").drop("part", "row"), "open-buckets")
     first_shared = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
+    close = _long_distance("x", "y") <= MAX_LONG_DISTANCE
     covered, width = 0, PIVOTS
-    while not rest.where(F.col("place") > covered + 1).isEmpty():
-        pivots = rest.where(F.col("place").between(covered + 1, covered + width))
+    while not rest.where(F.col("place") > covered).isEmpty():
+        pivots = rest.where(F.col("place").between(covered, covered + width - 1))
         same_bucket = (F.col("x.key") == F.col("y.key")) & (F.col("x.place") > F.col("y.place"))
-        met = rest.alias("x").join(pivots.alias("y"), same_bucket & possible & first_shared)
+        met = rest.alias("x").join(pivots.alias("y"), same_bucket & possible & close & first_shared)
         found = _confirmed(met.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")), docs)
         if not found.isEmpty():
             links = links.union(found)
