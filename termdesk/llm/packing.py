@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -39,29 +40,43 @@ PIECES = ArrayType(StructType().add("start", LongType()).add("length", LongType(
 PLACE = StructType().add("sequence_id", LongType()).add("offset", LongType())
 
 
+# How the tokenizer splits lower-case ASCII words before it looks up tokens.
+PARTS = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+
+
 class WordTokens:
-    """Token ids of texts, as little-endian 32-bit numbers, with each word tokenised once.
+    """Token ids of texts, as little-endian 32-bit numbers, with each part of a word tokenised once.
 
-    Holds for tokenizers that never join characters across white space.
+    Holds for tokenizers that ignore case and white space and split words as ``PARTS`` does. Parts stay
+    known from task to task, whole words only while one task lasts.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_parts: int = 300_000, most_words: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-        self.most_words = most_words
+        self.parts: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {}
+        self.most_parts, self.most_words = most_parts, most_words
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.encode().split() for t in texts]
-        if len(self.known) > self.most_words:
-            self.known.clear()
-        new = list({w for ws in words for w in ws if w not in self.known})
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
+    def _learn_parts(self, parts: list[bytes]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)]
         ids, begin = np.array(list(chain.from_iterable(found)), "<u4").tobytes(), 0
-        for word, own in zip(new, found):
+        for part, own in zip(parts, found):
             end = begin + 4 * len(own)
-            self.known[word] = ids[begin:end]
+            self.parts[part] = ids[begin:end]
             begin = end
-        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        words = [t.encode().lower().split() for t in texts]  # lowers A-Z only
+        if len(self.words) > self.most_words:
+            self.words.clear()
+        if len(self.parts) > self.most_parts:
+            self.parts.clear()
+        # "<|" may begin one of the tokenizer's special tokens, which are never split.
+        new = {w: PARTS.findall(w) if w.isascii() and b"<|" not in w else [w] for w in set(chain.from_iterable(words)).difference(self.words)}
+        self._learn_parts(list(set(chain.from_iterable(new.values())).difference(self.parts)))
+        for word, parts in new.items():
+            self.words[word] = b"".join(map(self.parts.__getitem__, parts)) if len(parts) > 1 else self.parts[parts[0]]
+        return [b"".join(map(self.words.__getitem__, ws)) for ws in words]
 
 
 @functools.cache
@@ -95,6 +110,7 @@ def pieces(text: Column, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, t
             ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), ids)
             fields = [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), ids]
             yield pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "length", "ids"]))
+        tokens.words.clear()
 
     return cut(text)
 

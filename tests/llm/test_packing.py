@@ -25,7 +25,8 @@ def best_fit_decreasing(lengths, capacity=2048):
 
 def test_pieces_rebuild_the_documents_and_fill_sequences_without_gaps(spark):
     rng = random.Random(3)
-    texts = [None, "", "É  ü\n\t!", *(sentence(rng, rng.choice([3, 40, 300, 3000])) for _ in range(60))]
+    odd = "It's I'LL don't 'sat ''s 12th 3.5% É's a_b foo--bar(baz). <|endoftext|>. İ K \x1c x\xa0y 's"
+    texts = [None, "", "É  ü\n\t!", odd, *(sentence(rng, rng.choice([3, 40, 300, 3000])) for _ in range(60))]
     rows = [*enumerate(texts), (5, texts[5])]
     placed = pack(table(spark, rows), vocabulary_path()).collect()
     tokenizer, sequences, by_doc = Tokenizer.from_file(vocabulary_path()), {}, {}
