@@ -6,7 +6,8 @@ field, so that a line is judged together with its neighbours. A text is kept if
 half of its words stand in content lines.
 
 The field is fitted on documents with a quality label, whose lines take the document's
-label. Null texts count as empty: they have no words and are refused. Blank lines are
+label. Several of them in a row make one training sequence, so the field also learns how often
+content and boilerplate change within a text. Null texts count as empty: they have no words and are refused. Blank lines are
 skipped. Repeated rows are judged alike.
 """
 
@@ -30,6 +31,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PCT = 20
 MIN_CONTENT_SHARE = 0.5
 SYMBOLS = "#*$%&|<>"
+# Documents in each training sequence.
+SPLICED = 4
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 REPORT = StructType()
@@ -117,15 +120,21 @@ def _line_features(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.StructArray.from_arrays([pa.array(features, pa.binary()), pa.array(lines, pa.int32())], ["features", "lines"])
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, max_rows: int = 2000, max_chars: int = 50_000) -> ChainModel:
-    """Fit the field on at most ``max_rows`` documents that ``labels.quality`` marks 1 or 0."""
+def fit_line_model(docs: DataFrame, labels: DataFrame, max_rows: int = 2000, max_chars: int = 50_000, max_lines: int = 1000) -> ChainModel:
+    """Fit the field on at most ``max_rows`` documents that ``labels.quality`` marks 1 or 0.
+
+    Documents with more characters or lines than the limits are left out of the fit only.
+    """
     sample = tables.labelled_sample(docs, labels, "quality", max_rows, max_chars)
-    rows = sample.select("label", _line_features("text").alias("x")).select("label", "x.*").collect()
+    measured = sample.select("label", F.xxhash64("doc_id").alias("place"), _line_features("text").alias("x"))
+    rows = sorted(measured.select("place", "label", "x.*").where(F.col("lines") <= max_lines).collect())
     width = measure(TextSlice(np.zeros(0, np.uint8), np.zeros(1, np.int64))).features.shape[1]
     features = np.frombuffer(b"".join(r["features"] for r in rows), "<f8").reshape(-1, width)
     lengths = np.array([r["lines"] for r in rows], np.int64)
     labelled = np.repeat(np.array([r["label"] for r in rows], np.int64), lengths)
-    return train(features, labelled, np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64))
+    ends = np.cumsum(lengths)
+    spliced = np.unique(np.concatenate([[0], ends[SPLICED - 1 :: SPLICED], ends[-1:]])).astype(np.int64)
+    return train(features, labelled, spliced)
 
 
 def line_report(text: Column, model: ChainModel) -> Column:

@@ -51,6 +51,17 @@ def test_rules(spark, tmp_path):
             assert r.kept == bool(r.doc_id % 2)
 
 
+def test_lines_of_one_text_can_differ(spark, tmp_path):
+    rows, labels = corpus()
+    rng = random.Random(12)
+    mixed = [f"{good(rng)}\n{good(rng)}\n{bad(rng)}" for _ in range(10)] + [f"{bad(rng)}\n{bad(rng)}\n{good(rng).split(chr(10))[0]}" for _ in range(10)]
+    write(table(spark, rows + [(1000 + i, t) for i, t in enumerate(mixed)]), tmp_path, "documents")
+    write(table(spark, labels, LABELS), tmp_path, "labels")
+    found = [r for r in quality_rules(spark, str(tmp_path)).collect() if r.doc_id >= 1000]
+    assert all(0 < r.content_share < 1 for r in found)
+    assert all(r.kept == (r.doc_id < 1010) for r in found)
+
+
 def test_kept_documents_have_all_columns(spark):
     rows, labels = corpus(100)
     docs = table(spark, [(i, t, i) for i, t in rows], f"{DOCS}, report int")
