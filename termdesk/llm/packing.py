@@ -92,8 +92,7 @@ def word_tokens(path: str) -> WordTokens:
 def pieces(text: Column, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, texts_at_once: int = 100) -> Column:
     """The pieces of each text: start, length and token ids."""
 
-    @F.arrow_udf(PIECES)
-    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def cut_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens, end = word_tokens(tokenizer_path), np.array([SEPARATOR], "<u4").tobytes()
         for batch in batches:
             starts, lengths, packed, sizes = [], [], [], [0]
@@ -112,6 +111,11 @@ def pieces(text: Column, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, t
             yield pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "length", "ids"]))
         tokens.words.clear()
 
+    @F.arrow_udf(PIECES)
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from cut_batches(batches)
+        pa.default_memory_pool().release_unused()  # the process outlives the task
+
     return cut(text)
 
 
