@@ -5,15 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
-import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from termdesk import jobs
 from termdesk.operators import constraints as K
 from termdesk.plans import loading, quality
 from termdesk.schema import SPECS
-from termdesk.sources import catalog
+from termdesk.sources import catalog, deliveries
+from termdesk.sources.desk import Desk
 from tests.rows import bank, table
 
 
@@ -142,8 +141,8 @@ def test_loaders_conserve_rows(spark, data_root, tmp_path):
         job(spark, folder, out_dir=out)
         for t in tables:
             raw = pd.read_parquet(f"{folder}/{t}.parquet")
-            accepted = spark.read.parquet(f"{out}/{t}").count()
-            refused = spark.read.parquet(f"{out}/{t}_quarantine")
+            accepted = Desk(spark, out).loaded(t).count()
+            refused = deliveries.refused(Desk(spark, out), t)
             assert accepted + refused.count() == len(raw), t
             assert refused.where(F.size("failed_rules") == 0).count() == 0
 
@@ -197,10 +196,11 @@ def test_quantity_rule_recorded_only_when_added(spark, data_root, tmp_path):
     assert catalog.table_rules(spark, "default.stock_rule_odd") == {}
 
 
-def test_loader_never_replaces_existing_output(spark, data_root, tmp_path):
-    out = str(tmp_path)
-    jobs.load_bank(spark, f"{data_root}/odd", out_dir=out)
-    before = spark.read.parquet(f"{out}/bank").count()
-    with pytest.raises(AnalysisException):
-        jobs.load_bank(spark, f"{data_root}/odd", out_dir=out)
-    assert spark.read.parquet(f"{out}/bank").count() == before
+def test_loading_again_replaces_no_file(spark, data_root, tmp_path):
+    desk = Desk(spark, str(tmp_path))
+    files = lambda: {f: f.stat().st_mtime_ns for f in tmp_path.rglob("*.*") if f.is_file()}
+    jobs.load_bank(spark, f"{data_root}/odd", out_dir=desk.path)
+    before, rows = files(), desk.loaded("bank").count()
+    jobs.load_bank(spark, f"{data_root}/odd", out_dir=desk.path)
+    assert before.items() < files().items()
+    assert desk.loaded("bank").count() == rows
