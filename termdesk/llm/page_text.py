@@ -42,6 +42,9 @@ ABOVE_NAMES = [
     r"menu|nav|breadcrumb|topbar|footer|header",
     r"content|article|post|entry|story",
 ]
+# Names that tell how a page is laid out, such as "no-sidebar" or "header-fixed", not what an element holds.
+LAYOUT_NAME = re.compile(r"(no|has|have|with|without|is|show|hide|hidden)[-_].*|.*[-_](open|opened|closed|fixed|sticky|enabled|disabled|active|visible|hidden|on|off|left|right)", re.I)
+WHOLE_PAGE = frozenset(("html", "body"))
 _NAMES = [re.compile(p, re.I) for p in ABOVE_NAMES]
 N_ABOVE = len(ABOVE_TAGS) + len(ABOVE_NAMES)
 LINK, SILENT, MAIN = (1 << (N_ABOVE + k) for k in range(3))
@@ -49,7 +52,8 @@ LINK, SILENT, MAIN = (1 << (N_ABOVE + k) for k in range(3))
 
 @functools.lru_cache(maxsize=10_000)
 def _marks(tag: str, names: str) -> int:
-    """Bits for what a tag and its class and id say."""
+    """Bits for what a tag and its class and id say. Names of the whole page say nothing about its parts."""
+    names = "" if tag in WHOLE_PAGE else " ".join(n for n in names.split() if not LAYOUT_NAME.fullmatch(n))
     bits = sum(1 << k for k, tags in enumerate(ABOVE_TAGS) if tag in tags)
     bits |= sum(1 << (len(ABOVE_TAGS) + k) for k, name in enumerate(_NAMES) if names and name.search(names))
     return bits | (LINK if tag == "a" else 0) | (SILENT if tag in NO_TEXT else 0)

@@ -24,6 +24,19 @@ def test_article_without_its_surroundings():
     assert main_texts(pages)[:3] == [WANTED, WANTED, ""]
 
 
+LAYOUT_NAMES = (
+    "no-sidebar", "has-sidebar", "without-sidebar", "comments-open", "comments-closed", "header-fixed", "with-menu", "menu_closed", "is-modal-open",
+    "show-banner", "footer-sticky", "nav-hidden", "cookie-enabled", "hide-ads", "has-related no-comments",
+)
+
+
+def test_names_of_the_whole_page_and_of_its_layout_lose_nothing():
+    on_body = [page().replace("<body>", f"<body class='{n}'>") for n in (*LAYOUT_NAMES, "sidebar", "comments", "home menu header", "article")]
+    around = [page().replace("<article", f"<div class='{n}'><article").replace("</article>", "</article></div>") for n in LAYOUT_NAMES]
+    on_root = [page().replace("<html>", f"<html id='{n}'>") for n in ("nav", "widget-page")]
+    assert main_texts(on_body + around + on_root) == [WANTED] * (len(on_body) + len(around) + len(on_root))
+
+
 def test_blocks_survive_broken_markup():
     blocks = [b[0] for b in read_blocks("<div><p>one<p>two</div></b></p>three<br>four &#8364; &lt;5 <")]
     assert " ".join(blocks) == "one two three four € <5 <"
