@@ -16,7 +16,7 @@ import pyarrow as pa
 SHINGLE_WORDS = 5
 
 # Texts are taken in slices of about this many bytes, which bounds the arrays below.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
