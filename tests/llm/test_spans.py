@@ -4,7 +4,7 @@ import random
 import re
 
 from termdesk.llm.personal_data import find_personal_data, personal_data_spans
-from termdesk.llm.secret_scan import fit_pair_scores, scan
+from termdesk.llm.secret_scan import ALPHABET, fit_limits, fit_pair_scores, scan, secret_spans
 from tests.llm.rows import DOCS, table, write
 
 PLAIN = {
@@ -87,3 +87,40 @@ def test_character_models_tell_random_strings_from_identifiers(spark):
     docs = table(spark, [(i, f"see {key() if i % 2 else name() + '7'} here") for i in range(400)])
     right = sum(bool(r.secrets) == bool(r.doc_id % 2) for r in scan(docs, scores).collect())
     assert right >= 380
+
+
+def test_short_tokens_are_judged_by_limits_from_held_out_samples(spark):
+    rng = random.Random(12)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    parts = "Http Request handler Session user Account Report Index Queue table Column Zone value Job List Map View".split()
+    name = lambda: "".join(rng.choice(parts) for _ in range(rng.randrange(2, 4)))
+    key = lambda: "".join(rng.choice(letters) for _ in range(rng.randrange(10, 19)))  # made-up keys of letters only
+    samples = lambda n: table(spark, [(make(), random_ones) for make, random_ones in ((name, False), (key, True)) for _ in range(n)], "token string, random boolean")
+    scores = fit_pair_scores(samples(600))
+    limits = fit_limits(samples(2000), scores)
+    docs = table(spark, [(i, f"see {key() if i % 2 else name()} here") for i in range(600)])
+    found = {r.doc_id: [s.kind for s in r.secrets] for r in scan(docs, scores, limits=limits).collect()}
+    assert sum(bool(found[i]) for i in range(0, 600, 2)) <= 3
+    assert sum(found[i] == ["random"] for i in range(1, 600, 2)) >= 270
+
+
+def test_very_long_tokens_and_texts_with_many_tokens(spark):
+    rng = random.Random(13)
+    key = lambda n: "".join(rng.choices("GHIJKLMNOPQRSTUVWXYZghijklmnopqrstuvwxyz0123456789", k=n))
+    scores = [1.0] * len(ALPHABET) ** 2
+    docs = table(spark, [(1, "é " + key(1_000_000)), (2, " ".join(key(24) for _ in range(20_000)))])
+    found = {r.doc_id: r.secrets for r in scan(docs, scores).collect()}
+    assert [tuple(s) for s in found[1]] == [("random", 2, 1_000_002)]
+    assert [tuple(s) for s in found[2]] == [("random", 25 * i, 25 * i + 24) for i in range(20_000)]
+
+
+def test_random_tokens_never_overlap_other_secrets(spark):
+    key = "Zq8Lw2Xv9Rt4Kp7Mn3Bd"  # made up
+    texts = [f"my_password: {key}", f"{key}0123456789abcdef0123456789abcdef", f"{key} token={key}", f"{key}+token = {key}"]
+    found = {r.doc_id: [tuple(s) for s in r.secrets] for r in scan(table(spark, list(enumerate(texts))), [1.0] * len(ALPHABET) ** 2).collect()}
+    assert found == {0: [("assign", 3, 33)], 1: [("hex", 19, 52)], 2: [("random", 0, 20), ("assign", 21, 47)], 3: [("assign", 21, 49)]}
+
+
+def test_secrets_of_empty_tables(spark, tmp_path):
+    write(table(spark, []), tmp_path, "documents")
+    assert secret_spans(spark, str(tmp_path)).count() == 0
