@@ -193,6 +193,16 @@ def _still_open(members: DataFrame, roots: DataFrame) -> DataFrame:
     return here.join(several, "key")
 
 
+def bucket_members(classes: DataFrame) -> DataFrame:
+    """``(key, rep, least)`` for every class in a bucket with several, and the bucket's least member.
+
+    Spark judges the keys by the size of the classes, 60 times too small, and would broadcast them all.
+    """
+    keys = classes.select("rep", F.explode(bucket_keys("values")).alias("key"))
+    shared = keys.groupBy("key").agg(F.min("rep").alias("least"), F.max("rep").alias("high")).where("least < high").select("key", "least")
+    return keys.hint("merge").join(shared, "key")
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)``; a component is named by its least ``doc_id``."""
     signed = tables.stored(docs.select("doc_id", signature("text").alias("s")).select("doc_id", "s.*"), "signatures")
@@ -200,9 +210,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = signed.where("n_shingles > 0").groupBy(*same, *SKETCH, "values").agg(F.min("doc_id").alias("rep"))
     classes = tables.stored(classes, "classes")
 
-    keys = classes.select("rep", F.explode(bucket_keys("values")).alias("key"))
-    shared = keys.groupBy("key").agg(F.min("rep").alias("least"), F.max("rep").alias("high")).where("least < high").select("key", "least")
-    members = tables.stored(keys.join(shared, "key"), "buckets")
+    members = tables.stored(bucket_members(classes), "buckets")
     traits = classes.select("rep", "n_shingles", *SKETCH)
     possible, distance = _could_link("x", "y")
 

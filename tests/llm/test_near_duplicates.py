@@ -54,6 +54,14 @@ def test_large_bucket_is_compared_to_its_last_member(spark, monkeypatch):
     assert found == {i: min(last) if i in last else i for i in texts}
 
 
+def test_bucket_keys_are_never_broadcast(spark, tmp_path):
+    signatures = [(i, bytes(120) if i < 3 else i.to_bytes(2, "little") * 60) for i in range(1, 60)]
+    table(spark, signatures, "rep bigint, values binary").write.parquet(str(tmp_path / "classes"))
+    members = near_duplicates.bucket_members(spark.read.parquet(str(tmp_path / "classes")))
+    assert {(r.rep, r.least) for r in members.collect()} == {(1, 1), (2, 1)}
+    assert "BroadcastHashJoin" not in members._jdf.queryExecution().executedPlan().toString()
+
+
 def test_keeps_one_document_of_each_group_with_all_columns(spark):
     text = sentence(random.Random(2), 40)
     docs = table(spark, [(3, text, 1, "x"), (1, text, 2, "y"), (2, None, 3, "z")], f"{DOCS}, root int, kept string")
