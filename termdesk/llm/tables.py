@@ -5,24 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termdesk.session import scratch_folder
+from termdesk import session
+
+stored = session.stored
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back.
-
-    Later steps then start from files that every executor sees, so a lost executor costs
-    only its own tasks, and values that depend on the partitioning stay fixed.
-    """
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_chars: int) -> DataFrame:
     """At most ``max_rows`` labelled documents, ``(doc_id, text, label)``, for fitting a model.
 

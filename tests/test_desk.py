@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from termdesk import jobs
 from termdesk.plans import loading, sla
+from termdesk.schema import SPECS
 from termdesk.sources import deliveries
 from termdesk.sources.desk import RECORDS, Desk
 from termdesk.sources.tables import read_table
@@ -138,3 +139,27 @@ def test_closing_tickets_from_later_intake_rows(spark, tmp_path):
     again = {r[0]: tuple(r)[1:] for r in jobs.close_tickets_from_intake(spark, str(base), out).collect()}
     assert again == {k: (*v[:-1], False) for k, v in got.items()}
     assert jobs.sla_compliance_by_period(spark, out).first()["total_calls"] == 2
+
+
+def test_tickets_are_judged_without_shuffling_whole_rows(spark, tmp_path):
+    def saved(name, rows):
+        rows.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    ids = spark.range(20_000).select(F.format_string("S%d", F.greatest("id", F.lit(1))).alias("service_order_id"), F.format_string("T%d", F.col("id") + 1).alias("terminal_id"))
+    texts = [F.lit("text").alias(c) for c in SPECS["service_order"].column_names if c not in (*ids.columns, "bank_id") and not c.endswith("_time")]
+    times = [F.lit(None).cast("timestamp_ntz").alias(c) for c in SPECS["service_order"].column_names if c.endswith("_time")]
+    tickets = saved("tickets", ids.select("*", F.lit("B1").alias("bank_id"), *times, *texts))
+    terminals = saved("terminals", ids.select("terminal_id").where("terminal_id <> 'T7'"))
+    banks = saved("banks", spark.range(1).select(F.lit("B1").alias("bank_id")))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "10k")
+    try:
+        judged = loading.validate_service_order(tickets, banks, terminals)
+        refused = {(r.terminal_id, *r.failed_rules) for r in judged.collect() if r.failed_rules}
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert refused == {("T1", "service_order_id_duplicate"), ("T2", "service_order_id_duplicate"), ("T7", "unknown_terminal")}
+    assert "hashpartitioning" not in plan
