@@ -2,8 +2,8 @@
 
 Three patterns find secrets by their form. Further tokens are judged by their characters: one
 Markov model describes random strings, another ordinary words and identifiers, and a token whose
-log-likelihood ratio favours the first is reported. Both models are counted from labelled samples, and
-further samples choose how large the ratio must be for tokens of each length.
+log-likelihood ratio favours the first is reported. Both models are counted from the tokens of all
+documents, a third of which, held out, choose how large the ratio must be for tokens of each length.
 
 All steps are column expressions, whose time grows with the length of a text. Spans count characters; those of one kind do not overlap.
 Null texts count as empty and have no spans; without samples both models are uniform and report nothing.
@@ -86,13 +86,12 @@ def _assigned(match: Column) -> Column:
     return F.length(F.regexp_extract(match, ASSIGN, 2)) >= MIN_SECRET
 
 
-def labelled_tokens(docs: DataFrame, max_rows: int = 2000) -> DataFrame:
-    """Samples ``(token, random)`` from at most ``max_rows`` documents, chosen by a hash of their id.
+def labelled_tokens(docs: DataFrame) -> DataFrame:
+    """All different tokens of the documents as samples ``(token, random)``.
 
     Values that the three patterns find count as random, the other words as ordinary.
     """
-    ids = docs.where(F.col("doc_id").isNotNull()).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    text = docs.join(F.broadcast(ids), "doc_id", "left_semi").select(tables.text_or_empty().alias("text"))  # max_rows ids
+    text = docs.select(tables.text_or_empty().alias("text"))
     secret = F.concat(
         F.regexp_extract_all("text", F.lit(ASSIGN), F.lit(2)),
         F.regexp_extract_all("text", F.lit(f"{ACCESS}|{HEX}"), F.lit(0)),
@@ -174,7 +173,7 @@ def scan(docs: DataFrame, scores: list[float], column: str = "secrets", limits:
 
 
 def fit(docs: DataFrame) -> tuple[list[float], dict[int, float]]:
-    """Character models and limits for ``docs``: a third of the sampled tokens choose the limits."""
+    """Character models and limits for ``docs``: a third of all different tokens choose the limits."""
     samples = tables.stored(labelled_tokens(docs), "tokens")
     held_out = F.pmod(F.xxhash64("token"), F.lit(3)) == 0
     scores = fit_pair_scores(samples.where(~held_out))

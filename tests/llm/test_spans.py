@@ -4,7 +4,7 @@ import random
 import re
 
 from termdesk.llm.personal_data import find_personal_data, personal_data_spans
-from termdesk.llm.secret_scan import ALPHABET, fit_limits, fit_pair_scores, scan, secret_spans
+from termdesk.llm.secret_scan import ALPHABET, fit_limits, fit_pair_scores, labelled_tokens, scan, secret_spans
 from tests.llm.rows import DOCS, table, write
 
 PLAIN = {
@@ -104,6 +104,12 @@ def test_short_tokens_are_judged_by_limits_from_held_out_samples(spark):
     assert sum(found[i] == ["random"] for i in range(1, 600, 2)) >= 270
 
 
+def test_models_learn_from_the_tokens_of_every_document(spark):
+    docs = table(spark, [(i if i % 2 else None, f"word{i:05} token=made_up{i:05}") for i in range(2500)])  # made-up tokens
+    found = {(r.token, r.random) for r in labelled_tokens(docs).collect()}
+    assert found == {(f"word{i:05}", False) for i in range(2500)} | {(f"made_up{i:05}", True) for i in range(2500)}
+
+
 def test_very_long_tokens_and_texts_with_many_tokens(spark):
     rng = random.Random(13)
     key = lambda n: "".join(rng.choices("GHIJKLMNOPQRSTUVWXYZghijklmnopqrstuvwxyz0123456789", k=n))
