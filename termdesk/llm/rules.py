@@ -59,7 +59,8 @@ def _is(data: np.ndarray, characters: str) -> np.ndarray:
 
 
 def _count(mask: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    sums = np.concatenate([[0], np.cumsum(mask)])
+    sums = np.zeros(len(mask) + 1, np.int64)
+    np.cumsum(mask, out=sums[1:])
     return sums[end] - sums[start]
 
 
