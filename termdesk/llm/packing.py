@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,13 +23,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from termdesk.llm import tables
 from termdesk.llm.numbering import number_within, with_parts
+from termdesk.llm.words import TextSlice, text_slices
 
 SEQUENCE_TOKENS = 2048
 SEPARATOR = 0
@@ -40,48 +42,56 @@ PIECES = ArrayType(StructType().add("start", LongType()).add("length", LongType(
 PLACE = StructType().add("sequence_id", LongType()).add("offset", LongType())
 
 
-# How the tokenizer splits lower-case ASCII words before it looks up tokens.
-PARTS = re.compile(rb"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+# Lower-case words of these characters are split into these parts before tokens are looked up.
+PLAIN_WORD = "^[!-~À-ÖØ-öø-ÿ]+$"
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+"
+# Texts are tokenised in slices of about this many bytes, each different word of a slice once.
+SLICE_BYTES = 8 << 20
+
+
+def _encoded(own: Tokenizer, texts: list[str], at_once: int = 200) -> Iterator[list[int]]:
+    """Token ids of each text; the tokenizer's much larger results are held for a few texts only."""
+    for a in range(0, len(texts), at_once):
+        yield from (e.ids for e in own.encode_batch_fast(texts[a : a + at_once], add_special_tokens=False))
 
 
 class WordTokens:
-    """Token ids of texts, as little-endian 32-bit numbers, with each part of a word tokenised once.
+    """Token ids of single words.
 
-    Holds for tokenizers that ignore case and white space and split words as ``PARTS`` does. Parts stay
-    known from task to task, whole words only while one task lasts.
+    Plain words are lowered and split here, so that the tokenizer's model sees each different part
+    once. This holds for byte-level tokenizers that ignore case and split plain words as ``PARTS`` does.
+    All others, and those that may hold a special token ("<|..."), go through the whole tokenizer.
     """
 
-    def __init__(self, path: str, most_parts: int = 300_000, most_words: int = 500_000):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.parts: dict[bytes, bytes] = {}
-        self.words: dict[bytes, bytes] = {}
-        self.most_parts, self.most_words = most_parts, most_words
-
-    def _learn_parts(self, parts: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)]
-        ids, begin = np.array(list(chain.from_iterable(found)), "<u4").tobytes(), 0
-        for part, own in zip(parts, found):
-            end = begin + 4 * len(own)
-            self.parts[part] = ids[begin:end]
-            begin = end
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.encode().lower().split() for t in texts]  # lowers A-Z only
-        if len(self.words) > self.most_words:
-            self.words.clear()
-        if len(self.parts) > self.most_parts:
-            self.parts.clear()
-        # "<|" may begin one of the tokenizer's special tokens, which are never split.
-        new = {w: PARTS.findall(w) if w.isascii() and b"<|" not in w else [w] for w in set(chain.from_iterable(words)).difference(self.words)}
-        self._learn_parts(list(set(chain.from_iterable(new.values())).difference(self.parts)))
-        for word, parts in new.items():
-            self.words[word] = b"".join(map(self.parts.__getitem__, parts)) if len(parts) > 1 else self.parts[parts[0]]
-        return [b"".join(map(self.words.__getitem__, ws)) for ws in words]
+    def __init__(self, path: str):
+        self.whole = Tokenizer.from_file(path)
+        self.model = Tokenizer(self.whole.model)
+        self.model.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix = self.whole.model.end_of_word_suffix
+        self.ends_part = np.zeros(self.whole.get_vocab_size(), bool)
+        self.ends_part[[i for token, i in self.whole.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def _part_ids(self, parts: list[str], at_once: int = 30) -> pa.ListArray:
+        """Token ids of parts, many in one call; the last token of each tells where it ends."""
+        found = _encoded(self.model, [" ".join(parts[a : a + at_once]) for a in range(0, len(parts), at_once)])
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
+        ends = np.flatnonzero(self.ends_part[ids]) + 1
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids))
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        plain = pc.and_not(pc.match_substring_regex(words, PLAIN_WORD), pc.match_substring(words, "<|"))
+        spaced = pc.replace_substring_regex(pc.utf8_lower(words.filter(plain)), PARTS, r"\0 ")
+        split = pc.ascii_split_whitespace(pc.ascii_rtrim_whitespace(spaced))
+        parts = split.values.dictionary_encode()
+        ids = self._part_ids(parts.dictionary.to_pylist())
+        others = pa.array(_encoded(self.whole, words.filter(pc.invert(plain)).to_pylist()), ids.type)
+        found = pa.concat_arrays([_joined(split, ids.take(parts.indices)), others])
+        return found.take(pa.array(np.argsort(np.argsort(~np.asarray(plain), kind="stable"))))
 
 
 @functools.cache
 def word_tokens(path: str) -> WordTokens:
-    """One tokenizer and its known words for all tasks of a Python process.
+    """One tokenizer for all tasks of a Python process.
 
     It runs in the task's own thread, as the other cores have tasks of their own.
     """
@@ -89,31 +99,37 @@ def word_tokens(path: str) -> WordTokens:
     return WordTokens(path)
 
 
-def pieces(text: Column, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, texts_at_once: int = 100) -> Column:
-    """The pieces of each text: start, length and token ids."""
+def _joined(groups: pa.ListArray, items: pa.ListArray) -> pa.ListArray:
+    """One list for each group: those of its items, end to end."""
+    return pa.ListArray.from_arrays(items.offsets.take(groups.offsets), items.values)
 
-    def cut_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens, end = word_tokens(tokenizer_path), np.array([SEPARATOR], "<u4").tobytes()
-        for batch in batches:
-            starts, lengths, packed, sizes = [], [], [], [0]
-            for first in range(0, len(batch), texts_at_once):
-                texts = [t or "" for t in batch[first : first + texts_at_once].to_pylist()]
-                for ids in tokens.encode(texts):
-                    ids += end
-                    n = len(ids) // 4
-                    packed.append(ids)
-                    starts += range(0, n, capacity)
-                    lengths += (min(capacity, n - a) for a in range(0, n, capacity))
-                    sizes.append(len(starts))
-            ids = pa.array(np.frombuffer(b"".join(packed), "<i4"))
-            ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), ids)
-            fields = [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), ids]
-            yield pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "length", "ids"]))
-        tokens.words.clear()
+
+def text_ids(part: TextSlice, path: str) -> pa.ListArray:
+    """Token ids of each text of a slice."""
+    texts = pa.Array.from_buffers(pa.large_string(), len(part), [None, pa.py_buffer(part.offsets), pa.py_buffer(part.data)])
+    split = pc.ascii_split_whitespace(texts)
+    words = split.values.dictionary_encode()
+    return _joined(split, word_tokens(path).encode(words.dictionary).take(words.indices))
+
+
+def pieces(text: Column, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> Column:
+    """The pieces of each text: start, length and token ids."""
 
     @F.arrow_udf(PIECES)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from cut_batches(batches)
+        for batch in batches:
+            for part in text_slices(batch, SLICE_BYTES):
+                found = text_ids(part, tokenizer_path)
+                ends = np.asarray(found.offsets)[1:]
+                ids = pa.array(np.insert(np.asarray(found.values), ends, SEPARATOR))
+                tokens = np.diff(ends, prepend=0) + 1
+                sizes = np.concatenate([[0], np.cumsum(-(-tokens // capacity))])
+                text_of = np.repeat(np.arange(len(part)), np.diff(sizes))
+                starts = (np.arange(sizes[-1]) - sizes[text_of]) * capacity
+                lengths = np.minimum(tokens[text_of] - starts, capacity)
+                ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), ids)
+                fields = [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), ids]
+                yield pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "length", "ids"]))
         pa.default_memory_pool().release_unused()  # the process outlives the task
 
     return cut(text)

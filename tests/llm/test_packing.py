@@ -5,10 +5,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from termdesk.llm import packing
 from termdesk.llm.packing import pack, pack_documents, plan_packing, vocabulary_path
+from termdesk.llm.words import text_slices
 from tests.llm.rows import sentence, table, write
 
 
@@ -53,6 +56,17 @@ def test_folder_query_gives_the_checksum_of_each_pieces_ids(spark, tmp_path):
     assert sums == {(r.doc_id, r.piece): zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in pack(docs, vocabulary_path()).collect()}
 
 
+def test_words_give_the_tokenizers_own_ids_and_each_part_is_looked_up_once(monkeypatch):
+    # Odd characters and spellings, made up for this test.
+    texts = ["Été été, ÉTÉ. d'été", "", "  un  deux\t", "ÀÉ×ÿ÷ß İ1é2 <é|> x<|endoftext|>y <|ENDOFTEXT|>", "\x01 a\x7fb \x1c x\xa0y e\u0301", "été " * 5000]
+    whole = Tokenizer.from_file(vocabulary_path())
+    looked_up = []
+    monkeypatch.setattr(packing, "_encoded", lambda own, parts, encoded=packing._encoded: looked_up.extend(parts) or encoded(own, parts))
+    part = next(text_slices(pa.array(texts)))
+    assert packing.text_ids(part, vocabulary_path()).to_pylist() == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+    assert " ".join(looked_up).split().count("été") == 1
+
+
 def test_exact_complements_waste_nothing():
     counts = np.zeros(101, np.int64)
     counts[[100, 60, 40, 50, 30, 20]] = [2, 3, 3, 4, 4, 2]  # 2 full, 3 of 60+40, 2 of 50+50, 2 of 30+30+20
