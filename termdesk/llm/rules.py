@@ -31,6 +31,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PCT = 20
 MIN_CONTENT_SHARE = 0.5
 SYMBOLS = "#*$%&|<>"
+# Texts are measured in slices of about this many bytes: a line has many measures, and each takes an array.
+SLICE_BYTES = 512 << 10
 # Documents in each training sequence.
 SPLICED = 4
 
@@ -113,7 +115,7 @@ def measure(part: TextSlice) -> Measures:
 def _line_features(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in texts:
         features, lines = [], []
-        for part in text_slices(batch):
+        for part in text_slices(batch, SLICE_BYTES):
             found = measure(part)
             for a, b in zip(found.offsets, found.offsets[1:]):
                 features.append(found.features[a:b].astype("<f8").tobytes())
@@ -145,7 +147,7 @@ def line_report(text: Column, model: ChainModel) -> Column:
     def report(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             parts = [pa.array([], to_arrow_type(REPORT))]
-            for part in text_slices(batch):
+            for part in text_slices(batch, SLICE_BYTES):
                 found = measure(part)
                 content = viterbi(model, found.features, found.offsets) == 1
                 share = _count(content * found.line_words, found.offsets[:-1], found.offsets[1:])

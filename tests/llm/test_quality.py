@@ -2,7 +2,11 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
+
+from termdesk.llm import rules
 from termdesk.llm.quality_score import quality_scores
 from termdesk.llm.rules import keep_content, quality_rules
 from tests.llm.rows import DOCS, sentence, table, write
@@ -51,6 +55,17 @@ def test_rules(spark, tmp_path):
             assert r.kept == bool(r.doc_id % 2)
 
 
+def test_arrays_stay_small_when_many_texts_come_at_once():
+    rng = random.Random(11)
+    texts = pa.array([sentence(rng, 1000) for _ in range(400)] * 2)
+    tracemalloc.start()
+    try:
+        assert sum(map(len, rules._line_features.func(iter([texts])))) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_lines_of_one_text_can_differ(spark, tmp_path):
     rows, labels = corpus()
     rng = random.Random(12)
