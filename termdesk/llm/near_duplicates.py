@@ -11,7 +11,8 @@ First each class is compared with that one of its buckets' lowest members that l
 Confirmed links join components. Then, in buckets that still hold several components, every member is
 compared with the first ``PIVOTS`` members, then with ``PIVOTS`` times as many more, and so on to the
 last one, so that no pair of different components is left out. Large groups join in the early rounds,
-which spares most of their pairs. Pairs that share several buckets are compared in one of them. The
+which spares most of their pairs. Once at most ``WHOLE_BUCKET`` members of any bucket are left, one round
+compares them all: more rounds would take longer than the pairs they spare. Pairs that share several buckets are compared in one of them. The
 members that are left by then get a second, longer sketch, and only pairs that it finds close are
 compared by their texts: in a large group of loose copies nearly all pairs are settled by sketches.
 
@@ -45,9 +46,12 @@ SKETCH = [f"sketch_{bit}{half}" for bit in range(SKETCH_BITS) for half in "ab"]
 # Documents in contested buckets also get a long sketch: two bits of each of 1,024 MinHash values.
 LONG_VALUES, LONG_BITS = 1024, 2
 LONG_WORDS = LONG_VALUES // 64
+LONG_SKETCH = [f"long_{word}" for word in range(LONG_BITS * LONG_WORDS)]
 # At a likeness of 0.75, 192 of those differ on average; 254 lies five deviations above that.
 MAX_LONG_DISTANCE = 254
 PIVOTS = 8
+# Once no open bucket has more members left than this, all their pairs are compared at once.
+WHOLE_BUCKET = 4096
 # At a likeness of 0.75, 30 of the 128 values differ on average; 54 lies five deviations above that.
 MAX_SKETCH_DISTANCE = 54
 
@@ -173,17 +177,28 @@ def _could_link(a: str, b: str):
 
 
 def _long_distance(a: str, b: str) -> Column:
-    """In how many places do two long sketches differ?"""
-    changed = [F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i))) for i in range(LONG_BITS * LONG_WORDS)]
+    """In how many places do two long sketches differ?
+
+    They are columns, not arrays: with arrays the code for a pair gets too long for the JVM to compile.
+    """
+    changed = [F.col(f"{a}.{word}").bitwiseXOR(F.col(f"{b}.{word}")) for word in LONG_SKETCH]
     return sum(F.bit_count(functools.reduce(Column.bitwiseOR, changed[word::LONG_WORDS])) for word in range(LONG_WORDS))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those pairs ``(a, b)`` whose documents are alike on their full sets."""
+    """Those pairs ``(a, b, ...)`` whose documents are alike on their full sets."""
     texts = docs.select("doc_id", "text")
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return tables.stored(pairs.join(left, "a").join(right, "b").where(alike("text_a", "text_b")).select("a", "b"), "links")
+    return tables.stored(pairs.join(left, "a").join(right, "b").where(alike("text_a", "text_b")).select(pairs.columns), "links")
+
+
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``(rep, root)`` once links join components; only the components they touch are followed."""
+    moved = connected(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    members = roots.join(moved.select(F.col("node").alias("root"), F.col("root").alias("new")), "root", "left")
+    single = moved.withColumnRenamed("node", "rep").join(roots, "rep", "left_anti")
+    return tables.stored(members.select("rep", F.coalesce("new", "root").alias("root")).unionByName(single), "components")
 
 
 def _still_open(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -218,28 +233,31 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     met = members.where("rep <> least").select("rep", "least").distinct().alias("m")
     met = met.join(single.alias("x"), F.col("m.rep") == F.col("x.rep")).join(single.alias("y"), (F.col("m.least") == F.col("y.rep")) & possible)
     nearest = met.groupBy(F.col("x.rep").alias("a")).agg(F.min_by("y.rep", distance).alias("b"))
-    links = _confirmed(nearest, docs)
-    roots = connected(links).withColumnRenamed("node", "rep")
+    roots = connected(_confirmed(nearest, docs)).withColumnRenamed("node", "rep")
 
-    rest = _still_open(members.select("rep", "key"), roots)
+    rest = tables.stored(with_parts(_still_open(members.select("rep", "key"), roots)), "open-members")
     own_keys = rest.groupBy("rep").agg(F.collect_list("key").alias("keys"))
     texts = docs.select(F.col("doc_id").alias("rep"), "text")
     sketched = texts.join(own_keys, "rep").select("rep", "keys", long_sketch("text").alias("sketch"))
-    rest = tables.stored(with_parts(rest.join(tables.stored(sketched, "long-sketches"), "rep").join(traits, "rep")), "open-buckets")
-    rest = tables.stored(number_within(rest, "key", "place").drop("part", "row"), "open-buckets")
+    sketched = sketched.select("rep", "keys", *(F.get("sketch", F.lit(i)).alias(word) for i, word in enumerate(LONG_SKETCH))).join(traits, "rep")
+    places = number_within(rest, "key", "place").drop("part", "row")
+    rest = tables.stored(places.join(tables.stored(sketched, "long-sketches"), "rep"), "open-buckets")
     first_shared = F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
     close = _long_distance("x", "y") <= MAX_LONG_DISTANCE
     covered, width = 0, PIVOTS
-    while not rest.where(F.col("place") > covered).isEmpty():
+    while (last := rest.agg(F.max("place")).first()[0] or 0) > covered:
+        if last - covered < WHOLE_BUCKET:
+            width = last - covered
         pivots = rest.where(F.col("place").between(covered, covered + width - 1))
         same_bucket = (F.col("x.key") == F.col("y.key")) & (F.col("x.place") > F.col("y.place"))
         met = rest.alias("x").join(pivots.alias("y"), same_bucket & possible & close & first_shared)
-        found = _confirmed(met.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")), docs)
-        if not found.isEmpty():
-            links = links.union(found)
-            roots = connected(links).withColumnRenamed("node", "rep")
-            rest = tables.stored(_still_open(rest.drop("root"), roots), "open-buckets")
+        ends = [F.col(f"{side}.{c}").alias(name) for side, c, name in (("x", "rep", "a"), ("y", "rep", "b"), ("x", "root", "root_a"), ("y", "root", "root_b"))]
+        found = _confirmed(met.select(*ends), docs)
         covered, width = covered + width, width * PIVOTS
+        if not found.isEmpty():
+            roots = _joined(roots, found)
+            if covered < last:
+                rest = tables.stored(_still_open(rest.drop("root"), roots), "open-buckets")
 
     named = classes.select(*same, "rep").join(roots, "rep", "left").select(*same, F.coalesce("root", "rep").alias("component"))
     found = signed.select("doc_id", *same).join(named, same, "left")

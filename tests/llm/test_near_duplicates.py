@@ -54,6 +54,56 @@ def test_large_bucket_is_compared_to_its_last_member(spark, monkeypatch):
     assert found == {i: min(last) if i in last else i for i in texts}
 
 
+def one_bucket_of_chains(monkeypatch):
+    """Chains of texts, each a little changed from the one before, that all share one bucket."""
+    monkeypatch.setattr(near_duplicates, "bucket_keys", lambda values: F.array(F.lit(1)).cast("array<bigint>"))
+    rng, texts = random.Random(8), []
+    for _ in range(12):
+        words = sentence(rng, 100, 10**6).split()
+        for _ in range(10):
+            texts.append(" ".join(words))
+            words[rng.randrange(100)] = f"new{rng.randrange(10**6)}"
+            words[rng.randrange(100)] = f"new{rng.randrange(10**6)}"
+    rng.shuffle(texts)
+    return list(enumerate(texts))
+
+
+def compare_and_count_rounds(spark, rows, monkeypatch):
+    rounds, confirmed = [], near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda *args: rounds.append(args) or confirmed(*args))
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_duplicates(table(spark, rows)).collect()}
+    assert found == groups_by_all_pairs(rows)
+    return len(rounds)
+
+
+def test_bucket_of_moderate_size_is_compared_in_one_round(spark, monkeypatch):
+    rows = one_bucket_of_chains(monkeypatch)
+    assert compare_and_count_rounds(spark, rows, monkeypatch) == 2  # the nearest members, then all
+
+
+def test_components_grow_over_several_rounds(spark, monkeypatch):
+    rows = one_bucket_of_chains(monkeypatch)
+    monkeypatch.setattr(near_duplicates, "WHOLE_BUCKET", 20)
+    assert compare_and_count_rounds(spark, rows, monkeypatch) > 3
+
+
+def test_pair_condition_is_short_enough_to_be_compiled(spark, monkeypatch, capsys):
+    rows, seen, confirmed = one_bucket_of_chains(monkeypatch), [], near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, docs: seen.append(pairs) or confirmed(pairs, docs))
+    group_near_duplicates(table(spark, rows))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}  # joined as large tables are
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        seen[-1].where("a <> b").explain("codegen")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert 0 < max(sizes) < 8000  # the JVM only interprets longer methods
+
+
 def test_bucket_keys_are_never_broadcast(spark, tmp_path):
     signatures = [(i, bytes(120) if i < 3 else i.to_bytes(2, "little") * 60) for i in range(1, 60)]
     table(spark, signatures, "rep bigint, values binary").write.parquet(str(tmp_path / "classes"))
